@@ -61,3 +61,37 @@ def pcy_candidate_pairs(spark: SparkSession, data_dir: str, n_buckets: int = 100
     """``(item_a, item_b, bucket, support)``: pairs of frequent items in frequent buckets."""
     m = members(spark, data_dir)
     return its.pcy_pairs(m, n_buckets, _support(m, min_support))
+
+
+# -- reference SQL (DuckDB dialect) over the input tables registered as views ---------------
+
+_BASKETS_SQL = """
+m AS (SELECT DISTINCT basket_id, item_id FROM basket_items),
+s AS (SELECT ceil(0.01 * (SELECT count(DISTINCT basket_id) FROM m) - 1e-9)::BIGINT AS s),
+f AS (SELECT item_id, count(*)::BIGINT AS support FROM m GROUP BY 1 HAVING count(*) >= (SELECT s FROM s)),
+p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*)::BIGINT AS support
+      FROM m x JOIN m y ON x.basket_id = y.basket_id AND x.item_id < y.item_id GROUP BY 1, 2)
+"""
+
+BASKET_SIZES_SQL = "SELECT basket_id, count(DISTINCT item_id)::BIGINT AS items FROM basket_items GROUP BY 1"
+
+FREQUENT_ITEMS_SQL = f"WITH {_BASKETS_SQL} SELECT item_id, support FROM f"
+
+FREQUENT_PAIRS_SQL = f"WITH {_BASKETS_SQL} SELECT item_a, item_b, support FROM p WHERE support >= (SELECT s FROM s)"
+
+PCY_BUCKET_COUNTS_SQL = f"""
+WITH {_BASKETS_SQL},
+occ AS (SELECT ((x.item_id::HUGEINT * y.item_id::HUGEINT) % 1000003)::BIGINT AS bucket
+        FROM m x JOIN m y ON x.basket_id = y.basket_id AND x.item_id < y.item_id)
+SELECT bucket, count(*)::BIGINT AS count, count(*) >= (SELECT s FROM s) AS frequent FROM occ GROUP BY 1
+"""
+
+PCY_CANDIDATE_PAIRS_SQL = f"""
+WITH {_BASKETS_SQL},
+b AS (SELECT ((x.item_id::HUGEINT * y.item_id::HUGEINT) % 1000003)::BIGINT AS bucket, count(*) AS c
+      FROM m x JOIN m y ON x.basket_id = y.basket_id AND x.item_id < y.item_id GROUP BY 1)
+SELECT p.item_a, p.item_b, ((p.item_a::HUGEINT * p.item_b::HUGEINT) % 1000003)::BIGINT AS bucket, p.support
+FROM p
+WHERE p.item_a IN (SELECT item_id FROM f) AND p.item_b IN (SELECT item_id FROM f)
+  AND ((p.item_a::HUGEINT * p.item_b::HUGEINT) % 1000003)::BIGINT IN (SELECT bucket FROM b WHERE c >= (SELECT s FROM s))
+"""

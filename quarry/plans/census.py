@@ -51,10 +51,10 @@ def parse_census(lines: DataFrame) -> CensusLoad:
     fields, reason = parse_fields(F.col("line"), ",", CENSUS_SCHEMA)
     parsed = lines.select("line_id", "source_file", "line", *fields, reason.alias("reason"),
                           (trim_blanks(F.col("line")) == "").alias("blank"))
-    income = F.regexp_replace(F.col("income"), r"\.$", "")
+    income = F.regexp_replace(trim_blanks(F.get(F.split(F.col("line"), ",", -1), 14)), r"\.$", "")
     valid = parsed.filter(~F.col("blank") & F.col("reason").isNull()).select(
         "line_id", "source_file", *[c for c in CENSUS_SCHEMA.fieldNames() if c != "income"],
-        F.when(income != "", income).alias("income"))
+        F.when(~income.isin("", "?"), income).alias("income"))
     quarantine = parsed.filter(~F.col("blank") & F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
     blank = parsed.filter(F.col("blank")).select("line_id", "source_file")
     return CensusLoad(valid, quarantine, blank)
@@ -191,3 +191,57 @@ def income_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(slot, name, weight)``: every feature slot of the income model, largest weight first."""
     trained = income_model(spark, data_dir)
     return models.feature_weights(trained.model, trained.plan, spark)
+
+
+# -- reference SQL (DuckDB dialect) over the input tables registered as views ---------------
+
+_INT_FIELDS = [1, 3, 5, 11, 12, 13]
+
+
+def _census_valid_sql() -> str:
+    """Valid census people: trimmed fields, integer checks, NULL for '' and '?', income period removed."""
+    names = CENSUS_SCHEMA.fieldNames()
+    checks = " AND ".join(
+        f"(f[{i}] = '' OR (regexp_full_match(f[{i}], '-?[0-9]+') AND try_cast(f[{i}] AS INTEGER) IS NOT NULL))" for i in _INT_FIELDS)
+    cols = []
+    for i, name in enumerate(names, start=1):
+        if i in _INT_FIELDS:
+            cols.append(f"CASE WHEN f[{i}] = '' THEN NULL ELSE f[{i}]::INTEGER END AS {name}")
+        elif name == "income":
+            inc = f"regexp_replace(f[{i}], '\\.$', '')"
+            cols.append(f"CASE WHEN {inc} IN ('', '?') THEN NULL ELSE {inc} END AS income")
+        else:
+            cols.append(f"CASE WHEN f[{i}] IN ('', '?') THEN NULL ELSE f[{i}] END AS {name}")
+    trim = "regexp_replace(x, '^[ \\t]+|[ \\t]+$', '', 'g')"
+    return (
+        "SELECT line_id, source_file, " + ", ".join(cols) + " FROM ("
+        f" SELECT line_id, source_file, list_transform(string_split(line, ','), lambda x: {trim}) AS f"
+        " FROM census_lines WHERE regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g') <> ''"
+        f") WHERE len(f) = 15 AND {checks}"
+    )
+
+
+CENSUS_LOAD_SQL = _census_valid_sql()
+
+CENSUS_GROUP_COUNTS_SQL = f"SELECT marital_status, sex, count(*)::BIGINT AS count FROM ({CENSUS_LOAD_SQL}) GROUP BY 1, 2"
+
+CENSUS_MALE_SHARE_SQL = f"""
+SELECT marital_status, count(*) FILTER (WHERE sex = 'Male')::BIGINT AS count, count(*)::BIGINT AS total,
+       100.0 * count(*) FILTER (WHERE sex = 'Male') / count(*) AS percentage
+FROM ({CENSUS_LOAD_SQL}) GROUP BY 1
+"""
+
+CENSUS_FEMALE_HIGH_INCOME_HOURS_SQL = f"""
+SELECT native_country, avg(hours_per_week) AS avg_hours, count(*)::BIGINT AS people
+FROM ({CENSUS_LOAD_SQL}) WHERE sex = 'Female' AND income = '>50K' GROUP BY 1
+"""
+
+CENSUS_EDUCATION_EXTREMES_SQL = f"""
+WITH v AS ({CENSUS_LOAD_SQL}),
+g AS (SELECT income, max(education_num) AS hi, min(education_num) AS lo FROM v GROUP BY 1)
+SELECT g.income, g.hi::INT AS highest_num,
+       (SELECT min(education) FROM v WHERE v.income IS NOT DISTINCT FROM g.income AND v.education_num = g.hi) AS highest_label,
+       g.lo::INT AS lowest_num,
+       (SELECT min(education) FROM v WHERE v.income IS NOT DISTINCT FROM g.income AND v.education_num = g.lo) AS lowest_label
+FROM g
+"""

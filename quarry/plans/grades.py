@@ -73,3 +73,55 @@ def sample_grades_by_course_grade(spark: SparkSession, data_dir: str, fraction:
     """Records of a one-in-ten sample of (university, course, grade as stored)."""
     return bl.sample_by_key(grades(spark, data_dir), ["university", "course_id", "grade"], fraction)
 
+
+
+# -- reference SQL (DuckDB dialect) over the input tables registered as views ---------------
+
+_FILTER_SQL = """
+keys AS (SELECT DISTINCT student_id FROM students WHERE student_id IS NOT NULL),
+params AS (SELECT count(*) AS m, 10 * count(*) AS n, greatest(1, round(10 * ln(2)))::INT AS k FROM keys),
+bits AS (SELECT ((('0x' || substr(md5(student_id::VARCHAR), 1, 8))::BIGINT
+                + g.i * ('0x' || substr(md5(student_id::VARCHAR), 9, 8))::BIGINT) % p.n) AS bit
+         FROM keys, params p, generate_series(0, p.k - 1) AS g(i)),
+words AS (SELECT bit // 64 AS word_index,
+                 bit_or(CASE WHEN bit % 64 = 63 THEN (-9223372036854775807 - 1)::BIGINT ELSE (1::BIGINT << (bit % 64)::INT) END) AS bits
+          FROM bits GROUP BY 1),
+probe AS (SELECT DISTINCT student_id FROM grade_records),
+probe_bits AS (SELECT student_id, ((('0x' || substr(md5(student_id::VARCHAR), 1, 8))::BIGINT
+                + g.i * ('0x' || substr(md5(student_id::VARCHAR), 9, 8))::BIGINT) % p.n) AS bit
+               FROM probe, params p, generate_series(0, p.k - 1) AS g(i)),
+passing AS (SELECT pb.student_id FROM probe_bits pb LEFT JOIN words w ON w.word_index = pb.bit // 64
+            GROUP BY 1 HAVING bool_and(coalesce(((w.bits >> (pb.bit % 64)::INT) & 1) = 1, FALSE)))
+"""
+
+BLOOM_FILTER_BUILD_SQL = f"WITH {_FILTER_SQL} SELECT word_index, bits FROM words"
+
+BLOOM_FILTER_GRADES_SQL = f"""
+WITH {_FILTER_SQL}
+SELECT record_id, university, course_id, student_id, grade, recorded_at FROM grade_records
+WHERE student_id IN (SELECT student_id FROM passing)
+"""
+
+BLOOM_ERROR_RATE_SQL = f"""
+WITH {_FILTER_SQL},
+nm AS (SELECT student_id FROM probe WHERE student_id NOT IN (SELECT student_id FROM keys))
+SELECT p.m::BIGINT AS keys, p.n::BIGINT AS bits, p.k AS hashes,
+       (SELECT sum(bit_count(bits)) FROM words)::BIGINT AS bits_set,
+       (SELECT sum(bit_count(bits)) FROM words) / p.n AS fill,
+       (SELECT count(*) FROM nm)::BIGINT AS probes,
+       (SELECT count(*) FROM nm WHERE student_id IN (SELECT student_id FROM passing))::BIGINT AS false_positives,
+       CASE WHEN (SELECT count(*) FROM nm) > 0
+            THEN (SELECT count(*) FROM nm WHERE student_id IN (SELECT student_id FROM passing)) / (SELECT count(*) FROM nm) END AS measured_rate,
+       pow(1 - exp(-p.k * p.m / p.n), p.k) AS predicted_rate
+FROM params p
+"""
+
+
+def _sample_sql(key: str) -> str:
+    return (f"SELECT record_id, university, course_id, student_id, grade, recorded_at FROM grade_records "
+            f"WHERE ('0x' || substr(md5({key}), 1, 8))::BIGINT % 100 < 10")
+
+
+SAMPLE_GRADES_BY_COURSE_SQL = _sample_sql("university || '|' || course_id::VARCHAR")
+SAMPLE_GRADES_BY_STUDENT_SQL = _sample_sql("university || '|' || student_id::VARCHAR")
+SAMPLE_GRADES_BY_COURSE_GRADE_SQL = _sample_sql("university || '|' || course_id::VARCHAR || '|' || coalesce(grade, '')")

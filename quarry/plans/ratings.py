@@ -235,3 +235,60 @@ def centered_ratings(spark: SparkSession, data_dir: str, mean_over: str = "all")
 def centered_cosine_pairs(spark: SparkSession, data_dir: str, queries: Sequence[int] | None = None) -> DataFrame:
     """``(query_id, user_id, score)``: cosine of centered rating vectors of raters sharing a movie."""
     return sim.centered_cosine_pairs(centered_ratings(spark, data_dir, "all"), "user_id", "movie_id", "centered", queries)
+
+
+# -- reference SQL (DuckDB dialect) over the input tables registered as views ---------------
+
+LATEST_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rk
+  FROM movie_ratings WHERE rating IS NOT NULL) WHERE rk = 1
+"""
+
+RATINGS_GLOBAL_STATS_SQL = """
+SELECT count(*)::BIGINT AS rows, count(*) FILTER (WHERE rating IS NULL)::BIGINT AS null_ratings,
+       count(DISTINCT user_id)::BIGINT AS raters, count(DISTINCT movie_id)::BIGINT AS movies,
+       sum(rating) AS rating_sum, avg(rating) AS rating_mean,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id FROM movie_ratings))::BIGINT AS pairs,
+       min(rated_at) AS first_at, max(rated_at) AS last_at
+FROM movie_ratings
+"""
+
+CENTERED_RATINGS_SQL = f"""
+WITH l AS ({LATEST_RATINGS_SQL}),
+n AS (SELECT count(DISTINCT movie_id)::DOUBLE AS n FROM l),
+m AS (SELECT user_id, sum(rating) / (SELECT n FROM n) AS mean FROM l GROUP BY 1)
+SELECT l.user_id, l.movie_id, l.rating - m.mean AS centered FROM l JOIN m USING (user_id)
+"""
+
+CENTERED_COSINE_PAIRS_SQL = f"""
+WITH c AS ({CENTERED_RATINGS_SQL}),
+norms AS (SELECT user_id, sqrt(sum(centered * centered)) AS norm FROM c GROUP BY 1),
+dots AS (SELECT x.user_id AS a, y.user_id AS b, sum(x.centered * y.centered) AS d
+         FROM c x JOIN c y ON x.movie_id = y.movie_id AND x.user_id <> y.user_id GROUP BY 1, 2)
+SELECT dots.a AS query_id, dots.b AS user_id,
+       CASE WHEN na.norm = 0 OR nb.norm = 0 THEN 0.0 ELSE greatest(-1, least(1, dots.d / (na.norm * nb.norm))) END AS score
+FROM dots JOIN norms na ON na.user_id = dots.a JOIN norms nb ON nb.user_id = dots.b
+"""
+
+
+def _set_similarity_sql(where: str, threshold: float = 0.3) -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT user_id, movie_id FROM ({LATEST_RATINGS_SQL}) WHERE {where}),
+n AS (SELECT user_id, count(*) AS n FROM s GROUP BY 1),
+c AS (SELECT x.user_id AS a, y.user_id AS b, count(*) AS shared FROM s x JOIN s y
+      ON x.movie_id = y.movie_id AND x.user_id < y.user_id GROUP BY 1, 2),
+j AS (SELECT c.a, c.b, c.shared, c.shared / (na.n + nb.n - c.shared) AS jaccard, c.shared / sqrt(na.n * nb.n) AS binary_cosine
+      FROM c JOIN n na ON na.user_id = c.a JOIN n nb ON nb.user_id = c.b)
+SELECT a AS user_a, b AS user_b, shared::BIGINT AS shared, jaccard, binary_cosine FROM j WHERE jaccard >= {threshold}
+"""
+
+
+RATED_SET_SIMILARITY_SQL = _set_similarity_sql("TRUE")
+LIKED_SET_SIMILARITY_SQL = _set_similarity_sql("rating >= 3")
+
+FACTOR_LOSS_SQL = f"""
+SELECT count(*)::BIGINT AS cells,
+       coalesce(sum(pow(rating - 2 * 0.1 * 0.1, 2) + 0.02 / 2 * (2 * 0.1 * 0.1 + 2 * 0.1 * 0.1)), 0) AS loss
+FROM ({LATEST_RATINGS_SQL})
+"""

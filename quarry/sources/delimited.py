@@ -53,10 +53,11 @@ def parse_fields(line: Column, sep: str, schema: StructType, null_tokens: tuple[
         raw = trim_blanks(F.get(parts, i))
         value = F.when(raw.isin(*null_tokens), F.lit(None)).otherwise(raw)
         if isinstance(field.dataType, _INTEGER_TYPES):
-            typed = value.try_cast(field.dataType)
-            is_int = value.isNull() | (value.rlike(r"^-?[0-9]+$") & typed.isNotNull())
+            # An integer field must be empty or a whole decimal number that fits the type.
+            typed = raw.try_cast(field.dataType)
+            is_int = (raw == "") | (raw.rlike(r"^-?[0-9]+$") & typed.isNotNull())
             bad_numbers.append(F.when(~is_int, F.lit(field.name)))
-            value = F.when(is_int, typed)
+            value = F.when(is_int & (raw != ""), typed)
         else:
             value = value.cast(field.dataType)
         fields.append(value.alias(field.name))
