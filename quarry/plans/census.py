@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quarry.operators import models
 from quarry.operators.relational import group_count, group_extremes, group_share
 from quarry.session import run_dir
-from quarry.sources.delimited import parse_fields, trim_blanks
+from quarry.sources.delimited import parse_fields, split_trimmed, trim_blanks
 from quarry.sources.sinks import write_csv, write_table
 from quarry.sources.tables import read_table
 
@@ -47,14 +47,18 @@ class CensusLoad:
 
 
 def parse_census(lines: DataFrame) -> CensusLoad:
-    """Split every line once; valid, quarantined and blank lines come from the same projection."""
-    fields, reason = parse_fields(F.col("line"), ",", CENSUS_SCHEMA)
-    parsed = lines.select("line_id", "source_file", "line", *fields, reason.alias("reason"),
-                          (trim_blanks(F.col("line")) == "").alias("blank"))
-    income = F.regexp_replace(trim_blanks(F.get(F.split(F.col("line"), ",", -1), 14)), r"\.$", "")
+    """Split and trim every line once; valid, quarantined and blank lines come from the same
+    projection."""
+    split = lines.select("line_id", "source_file", "line", split_trimmed(F.col("line"), ",").alias("f"),
+                         (trim_blanks(F.col("line")) == "").alias("blank"))
+    fields, reason = parse_fields(F.col("f"), CENSUS_SCHEMA)
+    # Income is the last field; it also loses a final period before the NULL tokens apply.
+    income = F.regexp_replace(F.get(F.col("f"), 14), r"\.$", "")
+    parsed = split.select("line_id", "source_file", "line", "blank", reason.alias("reason"),
+                          *fields[:-1],
+                          F.when(~income.isin("", "?"), income).alias("income"))
     valid = parsed.filter(~F.col("blank") & F.col("reason").isNull()).select(
-        "line_id", "source_file", *[c for c in CENSUS_SCHEMA.fieldNames() if c != "income"],
-        F.when(~income.isin("", "?"), income).alias("income"))
+        "line_id", "source_file", *CENSUS_SCHEMA.fieldNames())
     quarantine = parsed.filter(~F.col("blank") & F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
     blank = parsed.filter(F.col("blank")).select("line_id", "source_file")
     return CensusLoad(valid, quarantine, blank)

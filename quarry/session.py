@@ -19,11 +19,12 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC timestamps."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -82,3 +83,43 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+class RoundKeeper:
+    """Holds the state tables of an iterative job.
+
+    ``keep`` persists the new round's table; the caller's next action materialises it, after which
+    ``settle`` releases the tables of earlier rounds. Every ``every`` rounds the table is instead
+    checkpointed to the shared folder, so a lost executor recomputes at most ``every`` rounds and
+    plans stay short. Only the latest table stays cached.
+    """
+
+    def __init__(self, every: int = 5):
+        self.every = every
+        self.rounds = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            out = cut_lineage(df)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._held.append(out)
+        return out
+
+    def settle(self, current: DataFrame) -> None:
+        """Release every held table except ``current`` (which must already be materialised)."""
+        keep = []
+        for df in self._held:
+            if df is current:
+                keep.append(df)
+            else:
+                df.unpersist()
+        self._held = keep
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Checkpoint the final table and release everything else."""
+        out = cut_lineage(df)
+        self.settle(out)
+        return out

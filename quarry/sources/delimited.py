@@ -38,30 +38,34 @@ def trim_blanks(col: Column) -> Column:
     return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
 
 
-def parse_fields(line: Column, sep: str, schema: StructType, null_tokens: tuple[str, ...] = ("", "?")) -> tuple[list[Column], Column]:
-    """Split ``line`` on ``sep`` into the typed fields of ``schema``.
+def split_trimmed(line: Column, sep: str) -> Column:
+    """The fields of ``line`` split on ``sep``, each trimmed of spaces and tabs (one array)."""
+    return F.transform(F.split(line, sep, -1), trim_blanks)
+
+
+def parse_fields(fields_col: Column, schema: StructType, null_tokens: tuple[str, ...] = ("", "?")) -> tuple[list[Column], Column]:
+    """Typed fields of ``schema`` from an array of trimmed field texts (see ``split_trimmed``).
 
     Returns the field columns, named as in the schema, and a ``reason`` column that is NULL for a
-    valid line and otherwise says what is wrong: a wrong number of fields or a field that is not a
-    whole decimal integer. Values listed in ``null_tokens`` become NULL.
+    valid line and otherwise says what is wrong: a wrong number of fields or an integer field that
+    is neither empty nor a whole decimal number. Text values listed in ``null_tokens`` become NULL.
+    Callers should project the array once and parse from that column, so each line is split and
+    trimmed once.
     """
-    parts = F.split(line, sep, -1)
     n = len(schema.fields)
     fields: list[Column] = []
     bad_numbers: list[Column] = []
     for i, field in enumerate(schema.fields):
-        raw = trim_blanks(F.get(parts, i))
-        value = F.when(raw.isin(*null_tokens), F.lit(None)).otherwise(raw)
+        raw = F.get(fields_col, i)
         if isinstance(field.dataType, _INTEGER_TYPES):
-            # An integer field must be empty or a whole decimal number that fits the type.
             typed = raw.try_cast(field.dataType)
             is_int = (raw == "") | (raw.rlike(r"^-?[0-9]+$") & typed.isNotNull())
             bad_numbers.append(F.when(~is_int, F.lit(field.name)))
             value = F.when(is_int & (raw != ""), typed)
         else:
-            value = value.cast(field.dataType)
+            value = F.when(~raw.isin(*null_tokens), raw).cast(field.dataType)
         fields.append(value.alias(field.name))
-    count = F.size(parts)
+    count = F.size(fields_col)
     bad_fields = F.concat_ws(",", *bad_numbers) if bad_numbers else F.lit("")
     reason = (
         F.when(count != n, F.concat(F.lit("expected %d fields, found " % n), count.cast("string")))
