@@ -72,8 +72,8 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame without lineage.
 
-    Iterative jobs call this every round so plans stay small and a lost executor recomputes one
-    round, not the whole history.
+    Iterative jobs call this (directly or through ``RoundKeeper``) so plans stay small and a lost
+    executor recomputes a few rounds, not the whole history.
     """
     shared_dir(df.sparkSession)
     # Persist first: a reliable checkpoint otherwise computes the plan twice, once for the
