@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 
@@ -58,8 +59,11 @@ def pcy_bucket_counts(spark: SparkSession, data_dir: str, n_buckets: int = 10000
 
 def pcy_candidate_pairs(spark: SparkSession, data_dir: str, n_buckets: int = 1000003,
                         min_support: int | None = None) -> DataFrame:
-    """``(item_a, item_b, bucket, support)``: pairs of frequent items in frequent buckets."""
-    m = members(spark, data_dir)
+    """``(item_a, item_b, bucket, support)``: pairs of frequent items in frequent buckets.
+
+    The distinct basket items feed the support, the item counts and both passes, so they are
+    materialised once instead of re-read and de-duplicated four times."""
+    m = cut_lineage(members(spark, data_dir))
     return its.pcy_pairs(m, n_buckets, _support(m, min_support))
 
 
