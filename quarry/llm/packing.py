@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -47,34 +49,62 @@ class WordCachedTokenizer:
 
     Exact for tokenizers that drop white space and never join characters across it. The cache is
     emptied when it holds ``max_words`` runs, so memory stays bounded.
+
+    New runs that are plain words, with or without a comma or full stop, are encoded by the tokenizer's
+    model alone, as lower-case words that other runs share. This is used only if the tokenizer
+    treats such words that way (``_splits_words``).
     """
 
     def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.max_words = max_words
+        self.marks = {m: self._ids(self.tokenizer, m) for m in ("", ",", ".")}
+        self.splits_words = self._splits_words()
         self._reset()
 
+    @staticmethod
+    def _ids(tokenizer, text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _splits_words(self) -> bool:
+        return all(self._ids(self.tokenizer, word + mark) == self._ids(self.words, word.lower()) + self.marks[mark]
+                   for word in ("Word", "streets", "ÉTÉ", "Größe", "NIÑOS", "unrelatedness", "мир", "東京") for mark in self.marks)
+
     def _reset(self) -> None:
         self.index: dict[str, int] = {}
+        self.known: dict[str, list[int]] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            for word, encoded in zip(words[at:at + 10_000],
-                                     self.tokenizer.encode_batch(words[at:at + 10_000], add_special_tokens=False)):
-                n = len(self.index)
-                if n + 2 > len(self.starts):
-                    self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                begin, end = self.starts[n], self.starts[n] + len(encoded.ids)
-                while end > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-                self.ids[begin:end] = encoded.ids
-                self.starts[n + 1] = end
-                self.index[word] = n
+    def _learn(self, runs: list[str]) -> None:
+        plain, other = [], []
+        for run in runs:
+            mark = run[-1:] if run[-1:] in (",", ".") else ""
+            word = run[:-1] if mark else run
+            # Capital sigma has two lower-case forms; compatibility letters change under normalization.
+            if self.splits_words and word.isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
+                plain.append((run, word.lower(), mark))
+            else:
+                other.append(run)
+        new = [w for w in dict.fromkeys(word for _, word, _ in plain) if w not in self.known]
+        self.known.update(zip(new, (e.ids for e in self.words.encode_batch(new, add_special_tokens=False))))
+        encoded = [self.known[word] + self.marks[mark] if mark else self.known[word] for _, word, mark in plain]
+        encoded += [e.ids for e in self.tokenizer.encode_batch(other, add_special_tokens=False)]
+        n, lengths = len(self.index), np.fromiter(map(len, encoded), np.int64, len(encoded))
+        while n + len(encoded) + 1 > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        begin, total = self.starts[n], int(lengths.sum())
+        while begin + total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[begin:begin + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
+        self.starts[n + 1:n + 1 + len(encoded)] = begin + np.cumsum(lengths)
+        self.index.update(zip((*(run for run, _, _ in plain), *other), range(n, n + len(encoded))))
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")

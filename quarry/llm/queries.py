@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
-from . import extraction, line_rules, packing, quality, reply_trees, toxicity, warc
+from . import (decontamination, extraction, line_rules, near_duplicates, packing, quality, repeated_runs, reply_trees,
+               toxicity, warc)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -66,3 +67,19 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     digests = reply_trees.conversation_digests(formatted)
     return digests.select(F.get_json_object("conversation", "$.root.conv_id").cast("long").alias("conv_id"), "n_turns",
                           "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for the items of the benchmark; one row per document and item found."""
+    return decontamination.find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of two-word shingles are similar to at least 80 percent."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later copies of passages of 50 words or more, and how many characters went."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars_before"))
+    return repeated_runs.remove_repeated_runs(docs)

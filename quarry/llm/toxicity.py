@@ -136,10 +136,12 @@ def _initial_embeddings(texts: list[list[bytes]], labels: np.ndarray, buckets: i
 
 
 def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The logit between two scores that gives the highest F1, in the middle of a tie."""
+    """The logit in the middle between two scores that gives the highest F1, of cuts that flag more toxic texts than
+    others; below the highest score if there is none."""
     order = np.argsort(-scores, kind="stable")
     hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(scores) + 1) + labels.sum())
+    flagged = np.arange(1, len(scores) + 1)
+    f1 = np.where(2 * hits > flagged, 2 * hits / (flagged + labels.sum()), 0)
     ranked = np.append(scores[order], scores[order][-1] - 1)
     f1[ranked[:-1] == ranked[1:]] = 0
     top = int(np.argmax(f1))
