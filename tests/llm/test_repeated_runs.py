@@ -31,7 +31,7 @@ def test_matches_a_search_of_all_runs(spark):
     for min_words in (1, 7, 10):
         out = remove_repeated_runs(docs, min_words)
         assert out.columns == docs.columns
-        left = lambda t: t and [x for x in t.split("\n") if x.split()]
+        left = lambda t: [x for x in (t or "").split("\n") if x.split()]
         expected = cleaned_by_hand(texts, min_words)
         assert {r.doc_id: left(r.text) for r in out.collect()} == {d: left(t) for d, t in expected.items()}
 
