@@ -36,6 +36,11 @@ def shingles(words: list[bytes], width: int = 5) -> set[tuple]:
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def _round_up(n: int) -> int:
+    step = 1 << max(0, n.bit_length() - 2)
+    return -(-n // step) * step
+
+
 class ItemIndex:
     """Postings, block bounds and the shingles to verify, for items (item_id, text) with at least one word."""
 
@@ -59,7 +64,8 @@ class ItemIndex:
                 self.bounds[t, n // block] = max(self.bounds[t, n // block], x / total)
         self.postings = {t: (np.array([n for n, _ in p]), np.array([x for _, x in p])) for t, p in postings.items()}
         # A passage is twice as long as a block's longest item, and starts once per such length: it holds any item whole.
-        self.reach = [len(texts[min(len(texts), (b + 1) * block) - 1][0]) for b in range(n_blocks)]
+        # Lengths are rounded up to a few steps per power of two, so many blocks share their passages.
+        self.reach = [_round_up(len(texts[min(len(texts), (b + 1) * block) - 1][0])) for b in range(n_blocks)]
         self.block = block
         self.checks = []
         for words, _, text in texts:
