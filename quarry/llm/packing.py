@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -55,7 +54,7 @@ class WordCachedTokenizer:
     treats such words that way (``_splits_words``).
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -64,8 +63,8 @@ class WordCachedTokenizer:
         self.words.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.max_words = max_words
-        self.marks = {m: self._ids(self.tokenizer, m) for m in ("", ",", ".")}
         self.splits_words = self._splits_words()
+        self.marks = {m: np.array(self._ids(self.tokenizer, m), np.uint32).tobytes() for m in ("", ",", ".")}
         self._reset()
 
     @staticmethod
@@ -73,12 +72,12 @@ class WordCachedTokenizer:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     def _splits_words(self) -> bool:
-        return all(self._ids(self.tokenizer, word + mark) == self._ids(self.words, word.lower()) + self.marks[mark]
-                   for word in ("Word", "streets", "ÉTÉ", "Größe", "NIÑOS", "unrelatedness", "мир", "東京") for mark in self.marks)
+        return all(self._ids(self.tokenizer, word + mark) == self._ids(self.words, word.lower()) + self._ids(self.tokenizer, mark)
+                   for word in ("Word", "streets", "ÉTÉ", "Größe", "NIÑOS", "unrelatedness", "мир", "東京") for mark in ("", ",", "."))
 
     def _reset(self) -> None:
         self.index: dict[str, int] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
 
@@ -93,16 +92,22 @@ class WordCachedTokenizer:
             else:
                 other.append(run)
         new = [w for w in dict.fromkeys(word for _, word, _ in plain) if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.words.encode_batch(new, add_special_tokens=False))))
+        if new:
+            # One call for all words is several times faster than one for each.
+            joined = self.words.encode(" ".join(new), add_special_tokens=False)
+            ids, begin = np.array(joined.ids, np.uint32).tobytes(), 0
+            for word, end in zip(new, (4 * np.cumsum(np.bincount(joined.word_ids, minlength=len(new)))).tolist()):
+                self.known[word] = ids[begin:end]
+                begin = end
         encoded = [self.known[word] + self.marks[mark] if mark else self.known[word] for _, word, mark in plain]
-        encoded += [e.ids for e in self.tokenizer.encode_batch(other, add_special_tokens=False)]
-        n, lengths = len(self.index), np.fromiter(map(len, encoded), np.int64, len(encoded))
+        encoded += [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(other, add_special_tokens=False)]
+        n, lengths = len(self.index), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         while n + len(encoded) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         begin, total = self.starts[n], int(lengths.sum())
         while begin + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ids[begin:begin + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
+        self.ids[begin:begin + total] = np.frombuffer(b"".join(encoded), np.uint32)
         self.starts[n + 1:n + 1 + len(encoded)] = begin + np.cumsum(lengths)
         self.index.update(zip((*(run for run, _, _ in plain), *other), range(n, n + len(encoded))))
 
