@@ -19,7 +19,7 @@ with a chance of 7 in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ from .components import connected_components
 
 BANDS, ROWS = 30, 5
 BINS = BANDS * ROWS
-#: Longs that hold four bits of every coordinate.
-PACKED = -(-BINS // 16)
+#: Bits of the signatures that tell unlike documents apart before their texts are compared.
+BITS = 4096
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -87,44 +87,39 @@ def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """One bit of every coordinate of a long sketch, as 64-bit integers."""
+    return np.packbits((_mix(sketch(shingles, BITS)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def _features(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal shingle sets; null for none), bands and packed sketch."""
+    """doc_id, n_shingles, set_key (equal for equal shingle sets; null for none) and bands."""
     weights = _mix(np.arange(1, 17, dtype=np.uint64))[:ROWS]
-    shifts = (np.arange(16, dtype=np.uint64) * np.uint64(4))[None, :]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, packed = [], [], [], []
+            sizes, keys, bands = [], [], []
             for text in batch.column(1):
                 s = shingle_hashes(text.as_py(), width)
                 sizes.append(len(s))
                 if not len(s):
-                    keys.append(None), bands.append([]), packed.append([])
+                    keys.append(None)
+                    bands.append([])
                     continue
                 keys.append(np.array([_mix(s ^ o).sum() for o in _ODD[1:]]).tobytes())
-                values = sketch(s)
-                mixed = (_mix(values).reshape(BANDS, ROWS) * weights).sum(axis=1)
+                mixed = (_mix(sketch(s)).reshape(BANDS, ROWS) * weights).sum(axis=1)
                 bands.append(_mix(mixed + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-                nibbles = np.zeros(PACKED * 16, np.uint64)
-                nibbles[:BINS] = _mix(values) & np.uint64(15)
-                packed.append((nibbles.reshape(PACKED, 16) << shifts).sum(axis=1).view(np.int64))
-            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(bands, longs), pa.array(packed, longs)], names=["doc_id", "n_shingles", "set_key", "bands", "packed"])
+                                              pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key binary, bands array<long>, packed array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _agreement(a: str, b: str) -> Column:
-    """Number of coordinates on which two packed sketches agree."""
-    differing = F.lit(0)
-    for i in range(PACKED):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        x = x.bitwiseOR(F.shiftright(x, 1))
-        x = x.bitwiseOR(F.shiftright(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        differing = differing + F.bit_count(x)
-    return BINS - differing
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two signatures differ in no more bits than those of similar sets do, but for one pair in 300,000."""
+    share = (1 - percent / 100) / 2
+    most = BITS * share + 4.5 * (BITS * share * (1 - share)) ** 0.5
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(BITS // 64)), F.lit(0)) <= int(most)
 
 
 def _wanted_bits(ids: DataFrame, bits: int) -> np.ndarray:
@@ -137,25 +132,29 @@ def _wanted_bits(ids: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int, bits: int = 1 << 25) -> DataFrame:
-    """Those of ``pairs`` (a, b) with 100 * common shingles >= percent * all their shingles.
+def _described(docs: DataFrame, ids: DataFrame, width: int, describe: Callable[[np.ndarray], np.ndarray], bits: int = 1 << 25) -> DataFrame:
+    """doc_id and ``describe(shingles)``, an array<long>, for the documents in ``ids`` and perhaps some more.
 
-    Shingle sets are built again from the texts of documents in the pairs. A bitmap of ``bits`` bits tells most other
-    documents before any work is done; it may let some through, and the join then drops them.
+    A bitmap of ``bits`` bits tells most other documents before any work is done; joins with the result drop the rest.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(_wanted_bits(ids, bits))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((wanted.value[place // 64] >> (place % 64)) & 1 == 1))
-            shingles = [shingle_hashes(t.as_py(), width).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(shingles, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            shingles = (shingle_hashes(t.as_py(), width) for t in batch.column(1))
+            values = [describe(s) if len(s) else [] for s in shingles]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(values, pa.list_(pa.int64()))], names=["doc_id", "value"])
+
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(work, "doc_id long, value array<long>")
+
 
-    found = docs.select("doc_id", "text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits)).alias("p")).mapInArrow(
-        sets, "doc_id long, shingles array<long>")
-    side = lambda n: found.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"s{n}"))
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) with 100 * common shingles >= percent * all their shingles."""
+    found = _described(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width, lambda s: s.view(np.int64))
+    side = lambda n: found.select(F.col("doc_id").alias(n), F.col("value").alias(f"s{n}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
@@ -174,7 +173,8 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
 
     # Bands, and pairs of neighbouring bands: the narrower buckets bring closer documents together.
     wider = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 2), F.lit(2)), lambda i: F.xxhash64(F.col("bands")[i], F.col("bands")[i + 1]))
-    buckets = firsts.select("doc_id", F.explode(F.concat("bands", wider)).alias("bucket"))
+    keyed = firsts.select("doc_id", F.concat("bands", wider).alias("buckets"))
+    buckets = keyed.select("doc_id", F.explode("buckets").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")
     members = cut_lineage(buckets.join(heads, "bucket"))
     pairs = cut_lineage(members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct())
@@ -186,13 +186,16 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(largest.select("bucket", "main"), "bucket").join(firsts.select("doc_id", "packed"), "doc_id")
-    mixed = cut_lineage(mixed)
-    outside = mixed.where("component <> main").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("packed").alias("pb"))
-    inside = mixed.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("packed").alias("pa"), "main")
-    # Each pair once: with the main component, or by order. Sketches of similar sets disagree this much once in a million.
-    alike = (_agreement("pa", "pb") >= int(BINS * (percent / 100 - 0.15))) & (F.col("ca") != F.col("cb")) & (
-        (F.col("ca") == F.col("main")) | (F.col("a") < F.col("b")))
+    mixed = cut_lineage(placed.join(largest.select("bucket", "main"), "bucket"))
+    signatures = _described(docs, mixed.select("doc_id"), width, signature)
+    mixed = cut_lineage(mixed.join(signatures.join(keyed, "doc_id"), "doc_id"))
+    outside = mixed.where("component <> main").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("value").alias("pb"),
+                                                   F.col("buckets").alias("kb"))
+    inside = mixed.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("value").alias("pa"),
+                          F.col("buckets").alias("ka"), "main")
+    # Each pair once: in the first bucket that both are in, with the main component or else by order.
+    alike = (F.col("ca") != F.col("cb")) & _may_be_similar("pa", "pb", percent) & (
+        (F.col("ca") == F.col("main")) | (F.col("a") < F.col("b"))) & (F.get(F.array_intersect("ka", "kb"), F.lit(0)) == F.col("bucket"))
     more = inside.join(outside, "bucket").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = cut_lineage(more.join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
