@@ -5,16 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.grades import GRADE_COLUMNS, student_filter
+from quarry.plans.grades import GRADE_COLUMNS, write_filter
 from quarry.session import run_dir
 from quarry.streaming import grades as gs
 
 
 def streaming_bloom_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade records passing the student filter, produced by a stream that processes all
-    available input and stops; the appended table is returned."""
+    available input and stops; the appended table is returned. The filter is written first, so
+    micro-batches read it instead of building it again."""
     out = run_dir(spark, "grade-filter-stream")
-    query = gs.start_bloom_filter(spark, data_dir, student_filter(spark, data_dir), f"{out}/table",
+    query = gs.start_bloom_filter(spark, data_dir, write_filter(spark, data_dir, f"{out}/filter"), f"{out}/table",
                                   f"{out}/checkpoint", file_glob="grade_records.parquet")
     query.awaitTermination()
     return spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table").select(*GRADE_COLUMNS)

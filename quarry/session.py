@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -59,7 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running quarry jobs on a cluster")
         folder = tempfile.mkdtemp(prefix="quarry-")
-        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
         _LOCAL_DIRS[app] = folder
     return _LOCAL_DIRS[app]
 
