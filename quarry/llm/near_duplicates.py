@@ -169,10 +169,10 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
     """
     features = cut_lineage(_features(docs, width))
     classes = features.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    firsts = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = features.where("set_key is not null").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     # Bands, and pairs of neighbouring bands: the narrower buckets bring closer documents together.
-    wider = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 2), F.lit(2)), lambda i: F.xxhash64(F.col("bands")[i], F.col("bands")[i + 1]))
+    wider = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 2), F.lit(2)), lambda i: F.xxhash64(F.get("bands", i), F.get("bands", i + 1)))
     keyed = firsts.select("doc_id", F.concat("bands", wider).alias("buckets"))
     buckets = keyed.select("doc_id", F.explode("buckets").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")

@@ -68,6 +68,8 @@ def best_branches(messages: DataFrame) -> DataFrame:
     best = leaves.groupBy("root_id").agg(F.min(F.struct(-F.col("score"), -F.col("depth"), F.col("message_id"))).alias("b"))
     path = best.select("root_id", F.col("b.message_id").alias("message_id"), (-F.col("b.col2")).alias("position"))
     for k in reversed(range(len(levels))):
+        # Cut each time: the path so far is used twice, so its plan would double with every level.
+        path = cut_lineage(path)
         path = path.unionByName(path.join(levels[k], "message_id").select(
             "root_id", F.col("up").alias("message_id"), (F.col("position") - 2 ** k).alias("position")))
     return path
