@@ -58,11 +58,12 @@ def best_branches(messages: DataFrame) -> DataFrame:
         above = up.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"),
                           F.col("root_id").alias("top"), F.col("depth").alias("higher"))
         reach = 2 ** (len(levels) - 1)
-        joined = up.join(above, "up", "left")
-        up = cut_lineage(joined.select(
+        joined = open_.join(above, "up", "left")
+        # Messages that have reached their root take no further part.
+        up = cut_lineage(up.where("up is null").unionByName(joined.select(
             "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
             F.coalesce("top", "root_id").alias("root_id"),
-            F.when(F.col("top").isNull(), F.col("depth")).otherwise(reach + F.col("higher")).alias("depth")))
+            F.when(F.col("top").isNull(), F.col("depth")).otherwise(reach + F.col("higher")).alias("depth"))))
     leaves = up.join(first.select(F.col("up").alias("message_id")), "message_id", "left_anti")
     # Smallest struct first: the highest score, then the deepest leaf, then the smallest id.
     best = leaves.groupBy("root_id").agg(F.min(F.struct(-F.col("score"), -F.col("depth"), F.col("message_id"))).alias("b"))
