@@ -133,9 +133,12 @@ def key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
+def in_sample(keys: Sequence[str], fraction: float = 0.1, buckets: int = 100) -> Column:
+    """Whether the key's hash falls in the first ``fraction`` of ``buckets`` buckets: the integer of
+    the first 8 hex digits of MD5 of the key text, modulo ``buckets``."""
+    return F.pmod(md5_hex_int(key_text(keys)), F.lit(buckets)) < F.lit(round(buckets * fraction, 9))
+
+
 def sample_by_key(df: DataFrame, keys: Sequence[str], fraction: float = 0.1, buckets: int = 100) -> DataFrame:
-    """Rows whose key hash falls in the first ``fraction`` of ``buckets`` buckets: the integer of
-    the first 8 hex digits of MD5 of the key text, modulo ``buckets``. Stateless, so it runs
-    unchanged on a stream."""
-    cut = round(buckets * fraction, 9)
-    return df.filter(F.pmod(md5_hex_int(key_text(keys)), F.lit(buckets)) < F.lit(cut))
+    """Rows whose key is ``in_sample``. Stateless, so it runs unchanged on a stream."""
+    return df.filter(in_sample(keys, fraction, buckets))

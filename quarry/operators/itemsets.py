@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import bucket_of_pair
 from quarry.operators.joins import broadcast_if_small, group_pairs
+from quarry.session import cut_lineage
 
 
 def basket_members(baskets: DataFrame, basket: str = "basket_id", item: str = "item_id") -> DataFrame:
@@ -108,3 +109,45 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
             .withColumn("confidence", F.col("support") / F.col("ante_support"))
             .filter(F.col("confidence") >= F.lit(min_confidence))
             .select("antecedent", "consequent", "support", "confidence"))
+
+
+def suggest_items(members: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(basket, item, confidence, rules)``: for every basket the consequents of the rules whose
+    whole antecedent it holds and whose consequent it lacks.
+
+    A rule meets only the baskets that hold the rarest item of its antecedent.
+    """
+    support = members.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    parts = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("item")).join(support, "item")
+    anchored = parts.groupBy("antecedent", "consequent", "confidence").agg(F.min_by("item", F.struct("n", "item")).alias("anchor"))
+    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    applying = baskets.select("basket", "items", F.explode("items").alias("anchor")).join(anchored, "anchor").filter(
+        (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent")))
+    return applying.groupBy("basket", F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+
+
+def multistage_pairs(members: DataFrame, n_buckets: tuple[int, int], min_support: int) -> tuple[list[tuple[str, int, int]], DataFrame]:
+    """Pair mining with two hashing passes: per stage its name and the pairs before and after it,
+    and the frequent pairs ``(item_a, item_b, support)``.
+
+    The second pass hashes only pairs that the first left, so fewer rare pairs share a bucket with
+    frequent ones. Every later pass works on counted pairs, not on their occurrences.
+    """
+    counted = cut_lineage(_member_pairs(members).groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"))
+                          .agg(F.count(F.lit(1)).alias("support")))
+    items = frequent_items(members, min_support)
+
+    def in_hot_buckets(pairs: DataFrame, hashed: DataFrame, buckets: int) -> DataFrame:
+        bucket = bucket_of_pair(F.col("item_a"), F.col("item_b"), buckets).alias("bucket")
+        hot = hashed.groupBy(bucket).agg(F.sum("support").alias("n")).filter(F.col("n") >= min_support)
+        return pairs.select("*", bucket).join(hot, "bucket", "left_semi").drop("bucket")
+
+    left = [counted, counted.join(items.select(F.col("item").alias("item_a")), "item_a", "left_semi")
+            .join(items.select(F.col("item").alias("item_b")), "item_b", "left_semi")]
+    left.append(cut_lineage(in_hot_buckets(left[1], counted, n_buckets[0])))
+    left.append(cut_lineage(in_hot_buckets(left[2], left[2], n_buckets[1])))
+    left.append(left[3].filter(F.col("support") >= min_support))
+    counts = [pairs.count() for pairs in left]
+    names = ("frequent_items", "first_hash", "second_hash", "support")
+    return list(zip(names, counts, counts[1:])), left[-1].select("item_a", "item_b", "support")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_dir
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
 
@@ -47,7 +48,16 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: int | Non
 def association_rules(spark: SparkSession, data_dir: str, min_support: int | None = None,
                       min_confidence: float = 0.5) -> DataFrame:
     """``(antecedent, consequent, support, confidence)`` from the frequent itemsets."""
-    return its.association_rules(frequent_itemsets(spark, data_dir, min_support), min_confidence)
+    return its.association_rules(cut_lineage(frequent_itemsets(spark, data_dir, min_support)), min_confidence)
+
+
+def basket_item_suggestions(spark: SparkSession, data_dir: str, min_support: int | None = None,
+                            min_confidence: float = 0.5) -> DataFrame:
+    """``(basket_id, item_id, confidence, rules)``: items that association rules suggest to each
+    basket and it lacks, with the best confidence and the number of rules that say so."""
+    m = cut_lineage(members(spark, data_dir))
+    rules = its.association_rules(cut_lineage(its.frequent_itemsets(m, _support(m, min_support))), min_confidence)
+    return its.suggest_items(m, rules).select(F.col("basket").alias("basket_id"), F.col("item").alias("item_id"), "confidence", "rules")
 
 
 def pcy_bucket_counts(spark: SparkSession, data_dir: str, n_buckets: int = 1000003,
@@ -67,6 +77,17 @@ def pcy_candidate_pairs(spark: SparkSession, data_dir: str, n_buckets: int = 100
     return its.pcy_pairs(m, n_buckets, _support(m, min_support))
 
 
+def pcy_multistage_pairs(spark: SparkSession, data_dir: str, min_support: int | None = None,
+                         output: str | None = None) -> DataFrame:
+    """``(stage, name, candidates, removed, remaining)``: what each stage of multistage pair mining
+    removes. The frequent pairs left are written to ``output``, or to a fresh shared folder."""
+    m = cut_lineage(members(spark, data_dir))
+    stages, pairs = its.multistage_pairs(m, (1000003, 999983), _support(m, min_support))
+    write_table(pairs, output or f"{run_dir(spark, 'multistage-pairs')}/pairs")
+    rows = [(i + 1, name, before, before - after, after) for i, (name, before, after) in enumerate(stages)]
+    return spark.createDataFrame(rows, "stage int, name string, candidates bigint, removed bigint, remaining bigint")
+
+
 # -- reference SQL (DuckDB dialect) over the input tables registered as views ---------------
 
 _BASKETS_SQL = """
@@ -99,3 +120,18 @@ FROM p
 WHERE p.item_a IN (SELECT item_id FROM f) AND p.item_b IN (SELECT item_id FROM f)
   AND ((p.item_a::HUGEINT * p.item_b::HUGEINT) % 1000003)::BIGINT IN (SELECT bucket FROM b WHERE c >= (SELECT s FROM s))
 """
+
+PCY_MULTISTAGE_PAIRS_SQL = f"""
+WITH {_BASKETS_SQL},
+s1 AS (SELECT *, (item_a::HUGEINT * item_b::HUGEINT) % 1000003 AS b1, (item_a::HUGEINT * item_b::HUGEINT) % 999983 AS b2 FROM p
+       WHERE item_a IN (SELECT item_id FROM f) AND item_b IN (SELECT item_id FROM f)),
+h1 AS (SELECT (item_a::HUGEINT * item_b::HUGEINT) % 1000003 AS b FROM p GROUP BY 1 HAVING sum(support) >= (SELECT s FROM s)),
+s2 AS (SELECT * FROM s1 WHERE b1 IN (SELECT b FROM h1)),
+s3 AS (SELECT * FROM s2 WHERE b2 IN (SELECT b2 FROM s2 GROUP BY 1 HAVING sum(support) >= (SELECT s FROM s))),
+n AS (SELECT (SELECT count(*) FROM p) AS n0, (SELECT count(*) FROM s1) AS n1, (SELECT count(*) FROM s2) AS n2,
+             (SELECT count(*) FROM s3) AS n3, (SELECT count(*) FROM s3 WHERE support >= (SELECT s FROM s)) AS n4)
+SELECT 1::INT AS stage, 'frequent_items' AS name, n0 AS candidates, n0 - n1 AS removed, n1 AS remaining FROM n
+UNION ALL SELECT 2, 'first_hash', n1, n1 - n2, n2 FROM n
+UNION ALL SELECT 3, 'second_hash', n2, n2 - n3, n3 FROM n
+UNION ALL SELECT 4, 'support', n3, n3 - n4, n4 FROM n
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -112,6 +113,21 @@ def census_education_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_extremes(census_load(spark, data_dir), ["income"], "education_num", "education")
 
 
+def census_high_income_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(education_num, education, people, high_income, percentage)``: share of '>50K' per level.
+
+    Levels are named by their most frequent text, or by their number if they have none.
+    """
+    rows = census_load(spark, data_dir).filter(F.col("education_num").isNotNull())
+    per_text = rows.groupBy("education_num", "education").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("income") == ">50K").alias("high"), F.count("income").alias("known"))
+    label = F.min_by("education", F.when(F.col("education").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("education").alias("t"))))
+    levels = per_text.groupBy("education_num").agg(label.alias("education"), F.sum("n").alias("people"),
+                                                   F.sum("high").alias("high_income"), F.sum("known").alias("known"))
+    return levels.select("education_num", F.coalesce("education", F.col("education_num").cast("string")).alias("education"), "people",
+                         "high_income", F.when(F.col("known") > 0, 100.0 * F.col("high_income") / F.col("known")).alias("percentage"))
+
+
 def census_hours_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """``(power, coefficient)``: least-squares polynomial of weekly hours in age."""
     coefs = models.fit_polynomial(census_load(spark, data_dir), "age", "hours_per_week", degree)
@@ -191,6 +207,27 @@ def income_classifier_predict(spark: SparkSession, data_dir: str, output: str |
     return spark.read.csv(target, header=True, schema="line_id bigint, label double, prediction double")
 
 
+def income_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: hits and misses, accuracy, precision, recall and area under the ROC curve of the
+    saved income model on the test file. A figure that needs a missing class is NULL."""
+    model = income_model(spark, data_dir).model
+    scored = model.transform(labelled(census_load(spark, data_dir), TEST_FILE)).select("label", "prediction", "probability").persist()
+    label, prediction = F.col("label") == 1, F.col("prediction") == 1
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(label).alias("high_income"), F.count_if(label & prediction).alias("true_positives"),
+        F.count_if(~label & prediction).alias("false_positives"), F.avg((label == prediction).cast("double")).alias("accuracy")).first()
+    auc = None
+    if 0 < counts["high_income"] < counts["people"]:
+        # numBins=0 keeps every distinct probability, so equal ones count half.
+        auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0).evaluate(scored)
+    scored.unpersist()
+    hits, positives = counts["true_positives"], counts["true_positives"] + counts["false_positives"]
+    row = (counts["people"], counts["high_income"], hits, counts["false_positives"], counts["accuracy"],
+           hits / positives if positives else None, hits / counts["high_income"] if counts["high_income"] else None, auc)
+    return spark.createDataFrame([row], "people bigint, high_income bigint, true_positives bigint, false_positives bigint, "
+                                        "accuracy double, precision double, recall double, auc double")
+
+
 def income_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(slot, name, weight)``: every feature slot of the income model, largest weight first."""
     trained = income_model(spark, data_dir)
@@ -249,3 +286,13 @@ SELECT g.income, g.hi::INT AS highest_num,
        (SELECT min(education) FROM v WHERE v.income IS NOT DISTINCT FROM g.income AND v.education_num = g.lo) AS lowest_label
 FROM g
 """
+
+CENSUS_HIGH_INCOME_BY_EDUCATION_SQL = f"""
+WITH v AS ({CENSUS_LOAD_SQL}),
+t AS (SELECT education_num, education, row_number() OVER (PARTITION BY education_num ORDER BY count(*) DESC, education) AS rk
+      FROM v WHERE education IS NOT NULL GROUP BY 1, 2)
+SELECT v.education_num, coalesce(any_value(t.education), v.education_num::VARCHAR) AS education, count(*)::BIGINT AS people,
+       (count(*) FILTER (WHERE income = '>50K'))::BIGINT AS high_income,
+       CASE WHEN count(income) > 0 THEN 100.0 * count(*) FILTER (WHERE income = '>50K') / count(income) END AS percentage
+FROM v LEFT JOIN t ON t.education_num = v.education_num AND t.rk = 1 WHERE v.education_num IS NOT NULL GROUP BY v.education_num
+"""

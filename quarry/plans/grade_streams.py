@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.grades import GRADE_COLUMNS, write_filter
+from quarry.plans.grades import GRADE_COLUMNS, grade_distribution, write_filter
 from quarry.session import run_dir
 from quarry.streaming import grades as gs
 
@@ -28,3 +28,12 @@ def streaming_grade_sample(spark: SparkSession, data_dir: str, fraction: float =
                                    file_glob="grade_records.parquet")
     query.awaitTermination()
     return spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table").select(*GRADE_COLUMNS)
+
+
+def grade_distribution_by_course(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Distribution of grades per course in the whole stream and in its sampled courses (see
+    ``grade_distribution``), after all available input. Repeated deliveries are told apart in the
+    appended table, so the stream keeps no state that would grow with it."""
+    out = run_dir(spark, "grade-distribution-stream")
+    gs.start_import(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob="grade_records.parquet").awaitTermination()
+    return grade_distribution(spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table"), fraction)

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, text)``: every file below ``folder`` as one row holding the whole file.
 
-    Spark's whole-text reader skips empty files and keeps a trailing newline.
+    Spark's DataFrame readers leave out empty files, so this uses its whole-file reader, which keeps
+    them. Texts are exactly the files' content.
     """
-    return (
-        spark.read.text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
+    return spark.sparkContext.wholeTextFiles(folder).toDF("path string, text string")

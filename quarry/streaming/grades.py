@@ -40,6 +40,12 @@ def _append(rows: DataFrame, sink: str, checkpoint: str, available_now: bool) ->
     return writer.start(sink)
 
 
+def start_import(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True,
+                 file_glob: str | None = None) -> StreamingQuery:
+    """Append all arriving grade records to the table at ``sink``."""
+    return _append(read_grade_stream(spark, source, file_glob=file_glob), sink, checkpoint, available_now)
+
+
 def start_bloom_filter(spark: SparkSession, source: str, bloom: bl.BloomFilter, sink: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        file_glob: str | None = None) -> StreamingQuery:

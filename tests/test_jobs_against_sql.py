@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans import baskets, census, documents, embeddings, grades, plays, ratings, web
+from quarry.plans import baskets, census, documents, embeddings, grade_streams, grades, plays, ratings, web
 from quarry.testing import compare
 
 CASES = [
@@ -54,6 +54,12 @@ CASES = [
     (documents.near_duplicate_files, documents.NEAR_DUPLICATE_FILES_SQL),
     (documents.exact_duplicate_files, documents.EXACT_DUPLICATE_FILES_SQL),
     (documents.word_counts, documents.WORD_COUNTS_SQL),
+    (plays.listener_neighbour_recommendations, plays.LISTENER_NEIGHBOUR_RECOMMENDATIONS_SQL),
+    (plays.listener_lookup, plays.LISTENER_LOOKUP_SQL),
+    (baskets.pcy_multistage_pairs, baskets.PCY_MULTISTAGE_PAIRS_SQL),
+    (grades.bloom_filter_email_keys, grades.BLOOM_FILTER_EMAIL_KEYS_SQL),
+    (grade_streams.grade_distribution_by_course, grades.GRADE_DISTRIBUTION_SQL),
+    (census.census_high_income_by_education, census.CENSUS_HIGH_INCOME_BY_EDUCATION_SQL),
 ]
 
 
