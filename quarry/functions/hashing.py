@@ -32,9 +32,9 @@ def linear_hash(x: Column, a: Column | int, b: Column | int, prime: int = MINHAS
 
 
 def bucket_of_pair(i: Column, j: Column, buckets: int) -> Column:
-    """``(i·j) mod buckets`` for non-negative ids, without overflow: each factor is reduced first
-    and the product of two residues is exact in 128-bit decimal arithmetic."""
-    m = F.lit(buckets).cast("decimal(38,0)")
-    left = F.pmod(i.cast("decimal(38,0)"), m)
-    right = F.pmod(j.cast("decimal(38,0)"), m)
-    return F.pmod(left * right, m).cast("bigint")
+    """``(i·j) mod buckets`` for non-negative ids. Each factor is reduced first, so the product fits
+    64 bits for up to 3 billion buckets."""
+    if buckets > 3_000_000_000:
+        raise ValueError("at most 3 billion buckets")
+    m = F.lit(buckets).cast("bigint")
+    return F.pmod(F.pmod(i.cast("bigint"), m) * F.pmod(j.cast("bigint"), m), m)

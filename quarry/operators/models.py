@@ -6,18 +6,23 @@ results (coefficients, category labels, factor counts) reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import top_k_per_group
+
 # Text that stands for a missing category, so NULL is indexed as a category of its own.
 MISSING_CATEGORY = "NULL"
 
@@ -158,6 +163,54 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, user: str = "user_id", it
         .withColumn("prediction", F.col("prediction").cast("double"))
 
 
+#: Users and items whose scores one task computes at once.
+USER_BLOCK, ITEM_BLOCK = 2_000, 4_000
+
+
+def top_unseen_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
+                     user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """``(user, rank, item, predicted)``: the k items with the highest product of factors for every
+    user, without those in ``seen(user, item)``; ties go to the smaller item.
+
+    ``users`` and ``items`` are ``(id, features)``. Each task multiplies one block of users with one
+    block of items and drops the seen cells, so at most k rows per user and item block leave it.
+    """
+    n_users, n_items = (max(1, math.ceil(t.count() / size)) for t, size in ((users, user_block), (items, item_block)))
+
+    def block(col: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    factors = F.col("features").cast("array<double>").alias("features")
+    ident, none = F.col("id").cast("bigint").alias("id"), F.lit(None)
+    rows = users.select(block("id", n_users).alias("bu"), every(n_items).alias("bi"), F.lit(0).alias("side"), ident,
+                        none.cast("bigint").alias("item"), factors)
+    rows = rows.unionByName(items.select(every(n_users).alias("bu"), block("id", n_items).alias("bi"), F.lit(1).alias("side"), ident,
+                                         none.cast("bigint").alias("item"), factors))
+    rows = rows.unionByName(seen.select(block("user", n_users).alias("bu"), block("item", n_items).alias("bi"), F.lit(2).alias("side"),
+                                        F.col("user").cast("bigint").alias("id"), F.col("item").cast("bigint").alias("item"),
+                                        none.cast("array<double>").alias("features")))
+
+    def best(pdf: pd.DataFrame) -> pd.DataFrame:
+        u, v, cells = (pdf[pdf["side"] == side].sort_values("id") for side in range(3))
+        if u.empty or v.empty:
+            return pd.DataFrame({"user": [], "item": [], "predicted": []})
+        uid, vid = u["id"].to_numpy(), v["id"].to_numpy()
+        score = np.stack(u["features"].to_list()) @ np.stack(v["features"].to_list()).T
+        cells = cells[cells["id"].isin(uid) & cells["item"].isin(vid)]
+        score[np.searchsorted(uid, cells["id"].to_numpy()), np.searchsorted(vid, cells["item"].to_numpy().astype(np.int64))] = -np.inf
+        order = np.argsort(-score, axis=1, kind="stable")[:, :k]
+        top = np.take_along_axis(score, order, axis=1)
+        row, place = np.nonzero(top > -np.inf)
+        return pd.DataFrame({"user": uid[row], "item": vid[order[row, place]], "predicted": top[row, place]})
+
+    found = rows.groupBy("bu", "bi").applyInPandas(best, "user long, item long, predicted double")
+    ranked = top_k_per_group(found, ["user"], [F.col("predicted").desc(), F.col("item")], k)
+    return ranked.select("user", F.col("rank").cast("int").alias("rank"), "item", "predicted")
+
+
 def rating_mse(actual: DataFrame, predicted: DataFrame, keys: Sequence[str] = ("user_id", "movie_id"),
                value: str = "rating", prediction: str = "prediction") -> DataFrame:
     """``(pairs, mse)`` over pairs present in both tables."""

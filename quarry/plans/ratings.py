@@ -12,11 +12,8 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import dot
 from quarry.operators import factorization as fac
 from quarry.operators import models
-from quarry.operators.joins import block_pairs
-from quarry.operators.ranking import top_k_per_group
 from quarry.operators.relational import key_hash_split
 from quarry.operators import similarity as sim
 from quarry.session import run_dir
@@ -145,17 +142,11 @@ def als_recommend_top10(spark: SparkSession, data_dir: str, k: int = 10, output:
                         mode: str = "errorifexists") -> DataFrame:
     """``(user_id, rank, movie_id, predicted)``: each rater's k best unrated movies.
 
-    Every rater is scored against every movie through a block equi-join of the factor tables,
-    the rater's training movies are removed by an anti-join, and a per-rater row_number keeps k
-    (ties by the smaller movie id).
+    Movies the rater rated in training are left out; ties go to the smaller movie id.
     """
     model = saved_als(spark, data_dir)
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").cast("array<double>").alias("u"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), F.col("features").cast("array<double>").alias("v"))
-    rated = _side(spark, data_dir, "train").select(*KEYS)
-    cands = block_pairs(users, items).join(rated, KEYS, "left_anti").select(*KEYS, dot(F.col("u"), F.col("v")).alias("predicted"))
-    top = top_k_per_group(cands, ["user_id"], [F.col("predicted").desc(), F.col("movie_id")], k)
-    top = top.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "predicted")
+    rated = _side(spark, data_dir, "train").select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    top = models.top_unseen_items(model.userFactors, model.itemFactors, rated, k).withColumnsRenamed({"user": "user_id", "item": "movie_id"})
     if output:
         write_table(top, output, mode)
         return spark.read.parquet(output)

@@ -106,3 +106,19 @@ def test_classifier_fits_once_and_names_every_slot(spark, scratch):
     assert reloaded.transform(unseen).count() == 1
     acc = reloaded.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.8
+
+
+def test_top_unseen_items_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Small whole numbers give many ties; the last user has seen every item.
+    users, items = rng.integers(0, 3, (9, 2)).astype(float), rng.integers(0, 3, (14, 2)).astype(float)
+    seen = {(u, i) for u in range(9) for i in range(14) if u == 8 or rng.random() < 0.3}
+    table = lambda rows: spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id int, features array<float>")
+    # Rated pairs without factors are ignored.
+    rated = spark.createDataFrame([*seen, (77, 1), (1, 77)], "user long, item long")
+    expected = []
+    for u in range(9):
+        ranked = sorted((-(users[u] @ items[i]), i) for i in range(14) if (u, i) not in seen)[:4]
+        expected += [(u, rank, i, -s) for rank, (s, i) in enumerate(ranked, 1)]
+    for blocks in ((4, 5), (100, 100)):
+        assert sorted(map(tuple, models.top_unseen_items(table(users), table(items), rated, 4, *blocks).collect())) == expected
