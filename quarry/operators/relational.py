@@ -1,59 +1,13 @@
-"""Relational operators: projections, predicates, joins, aggregates, shares and set operations.
-
-Most are one DataFrame call; they exist so jobs read as the steps they perform and so the
-choices that matter at scale (partial aggregation, size-checked broadcasts, anti-joins instead of
-collected sets) are made once.
-"""
+"""Relational steps that several jobs share: splits by key, alias repair, extremes, matrices and shares."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# -- projections and predicates ------------------------------------------------------------
-
-def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
-    return df.select(*exprs)
-
-
-def rename_drop(df: DataFrame, renames: Mapping[str, str] | None = None, drops: Sequence[str] = ()) -> DataFrame:
-    return df.withColumnsRenamed(dict(renames or {})).drop(*drops)
-
-
-def filter_equal(df: DataFrame, **values) -> DataFrame:
-    """Conjunction of equality predicates; pushed into the Parquet scan when on stored columns."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.filter(cond)
-
-
-def filter_null(df: DataFrame, col: str, is_null: bool = True) -> DataFrame:
-    return df.filter(F.col(col).isNull() if is_null else F.col(col).isNotNull())
-
-
-def fill_null(df: DataFrame, value, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.na.fill(value, subset=list(subset) if subset else None)
-
-
-def decode_values(df: DataFrame, col: str, mapping: Mapping, out: str | None = None) -> DataFrame:
-    """CASE recoding; unmapped values pass through, cast to text so the result has one type."""
-    expr = None
-    for key, label in mapping.items():
-        expr = (F.when(F.col(col) == F.lit(key), F.lit(str(label))) if expr is None
-                else expr.when(F.col(col) == F.lit(key), F.lit(str(label))))
-    result = F.col(col).cast("string") if expr is None else expr.otherwise(F.col(col).cast("string"))
-    return df.withColumn(out or col, result)
-
-
-def split_tokens(df: DataFrame, col: str, sep: str = " ", out: str = "token") -> DataFrame:
-    """One row per token; duplicates and empty tokens are kept."""
-    return df.select("*", F.explode(F.split(F.col(col), sep, -1)).alias(out))
-
-
 def key_hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float], seed: int,
                    names: Sequence[str] = ("train", "test"), out: str = "side") -> DataFrame:
     """Label every row with one side by a hash of its key and the seed.
@@ -74,29 +28,6 @@ def key_hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float],
     return df.withColumn(out, expr)
 
 
-def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[DataFrame]:
-    """Spark's sampling split: disjoint parts, fixed for a seed and a fixed partitioning."""
-    return df.randomSplit(list(weights), seed)
-
-
-# -- joins ---------------------------------------------------------------------------------
-
-def inner_join(a: DataFrame, b: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    return a.join(b, key, "inner")
-
-
-def composite_key_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return a.join(b, list(keys), "inner")
-
-
-def left_join(a: DataFrame, b: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return a.join(b, on, "left")
-
-
-def anti_join(a: DataFrame, b: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return a.join(b, on, "left_anti")
-
-
 def alias_lookup(aliases: DataFrame, bad: str = "bad_id", good: str = "good_id") -> DataFrame:
     """``(_bad, _good)`` lookup for ``map_aliases``; fails if an alias key is listed twice, since
     that would multiply rows. Broadcast only after its size is checked."""
@@ -126,36 +57,10 @@ def resolve_aliases(log: DataFrame, aliases: DataFrame, user: str = "user_id", i
     return mapped.groupBy(user, item).agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(out))
 
 
-# -- aggregates ----------------------------------------------------------------------------
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
 def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def group_average(df: DataFrame, keys: Sequence[str], col: str, where: Column | None = None, out: str = "avg") -> DataFrame:
-    src = df if where is None else df.filter(where)
-    return src.groupBy(*keys).agg(F.avg(col).alias(out))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, out: str = "sum") -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(out))
-
-
-def global_mean_sum(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"{c}_mean"), F.sum(c).alias(f"{c}_sum")]
-    return df.agg(*aggs)
-
-
-def distinct_count(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_distinct(F.col(col)).alias("distinct"))
-
-
 def group_extremes(df: DataFrame, keys: Sequence[str], level: str, label: str) -> DataFrame:
     """Highest and lowest ``level`` per group, each with a label taken from the data.
 
@@ -182,8 +87,6 @@ def utility_matrix(log: DataFrame, row_key: str, column_key: str, value: str, co
     return pivoted if fill is None else pivoted.na.fill(fill)
 
 
-# -- windows -------------------------------------------------------------------------------
-
 def group_share(df: DataFrame, group: str, category: str, value, out: str = "percentage") -> DataFrame:
     """Per group: rows whose ``category`` equals ``value``, all rows, and the share in percent.
 
@@ -197,24 +100,4 @@ def group_share(df: DataFrame, group: str, category: str, value, out: str = "per
     )
 
 
-def group_share_window(df: DataFrame, group: str, category: str, value, out: str = "percentage") -> DataFrame:
-    """The same share via a window over per-(group, category) counts, for callers that also want
-    the other categories' rows."""
-    counts = df.groupBy(group, category).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(group)
-    return counts.withColumn("total", F.sum("count").over(w)).withColumn(out, F.lit(100.0) * F.col("count") / F.col("total"))
-
-
 # -- set operations ------------------------------------------------------------------------
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).distinct()
-
-
-def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.subtract(b)
-

@@ -69,11 +69,18 @@ def load(spark: SparkSession, data_dir: str) -> CensusLoad:
     return parse_census(read_table(spark, data_dir, "census_lines").select("line_id", "source_file", "line"))
 
 
-def census_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed census people: one row per valid line, repeated people kept."""
+def people(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir).valid
 
 
+def census_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed census people: one row per valid line, repeated people kept. They and the quarantined
+    lines are written to ``output``, or to a fresh shared folder (see ``write_census``)."""
+    output = output or run_dir(spark, "census")
+    write_census(spark, data_dir, output)
+    return spark.read.parquet(f"{output}/people")
+
+
 def write_census(spark: SparkSession, data_dir: str, output: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write the typed table and the quarantine under ``output`` and check that valid +
     quarantined + blank lines equal the input lines."""
@@ -93,24 +100,24 @@ def write_census(spark: SparkSession, data_dir: str, output: str, mode: str = "e
 
 def census_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(marital_status, sex, count)`` over valid people; NULL is a group."""
-    return group_count(census_load(spark, data_dir), ["marital_status", "sex"])
+    return group_count(people(spark, data_dir), ["marital_status", "sex"])
 
 
 def census_male_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(marital_status, count, total, percentage)``: share of 'Male' per status, 0 when none."""
-    return group_share(census_load(spark, data_dir), "marital_status", "sex", "Male")
+    return group_share(people(spark, data_dir), "marital_status", "sex", "Male")
 
 
 def census_female_high_income_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(native_country, avg_hours, people)`` for women with income '>50K'."""
-    kept = census_load(spark, data_dir).filter((F.col("sex") == "Female") & (F.col("income") == ">50K"))
+    kept = people(spark, data_dir).filter((F.col("sex") == "Female") & (F.col("income") == ">50K"))
     return kept.groupBy("native_country").agg(
         F.avg("hours_per_week").alias("avg_hours"), F.count(F.lit(1)).alias("people"))
 
 
 def census_education_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(income, highest_num, highest_label, lowest_num, lowest_label)`` with labels from the data."""
-    return group_extremes(census_load(spark, data_dir), ["income"], "education_num", "education")
+    return group_extremes(people(spark, data_dir), ["income"], "education_num", "education")
 
 
 def census_high_income_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +125,7 @@ def census_high_income_by_education(spark: SparkSession, data_dir: str) -> DataF
 
     Levels are named by their most frequent text, or by their number if they have none.
     """
-    rows = census_load(spark, data_dir).filter(F.col("education_num").isNotNull())
+    rows = people(spark, data_dir).filter(F.col("education_num").isNotNull())
     per_text = rows.groupBy("education_num", "education").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("income") == ">50K").alias("high"), F.count("income").alias("known"))
     label = F.min_by("education", F.when(F.col("education").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("education").alias("t"))))
@@ -130,7 +137,7 @@ def census_high_income_by_education(spark: SparkSession, data_dir: str) -> DataF
 
 def census_hours_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """``(power, coefficient)``: least-squares polynomial of weekly hours in age."""
-    coefs = models.fit_polynomial(census_load(spark, data_dir), "age", "hours_per_week", degree)
+    coefs = models.fit_polynomial(people(spark, data_dir), "age", "hours_per_week", degree)
     return spark.createDataFrame(coefs, "power int, coefficient double")
 
 
@@ -157,7 +164,7 @@ class IncomeModel:
 def train_income_model(spark: SparkSession, data_dir: str, path: str | None = None) -> IncomeModel:
     """Fit the pipeline on the training file only, save it whole, reload it and check that the
     reloaded pipeline predicts exactly like the fitted one."""
-    train = labelled(census_load(spark, data_dir), TRAIN_FILE)
+    train = labelled(people(spark, data_dir), TRAIN_FILE)
     fitted, plan = models.fit_logistic(train, CATEGORICAL, NUMERIC, "label")
     path = path or f"{run_dir(spark, 'income-model')}/pipeline"
     reloaded = models.model_round_trip(fitted, path)
@@ -200,7 +207,7 @@ def income_classifier_predict(spark: SparkSession, data_dir: str, output: str |
     shared folder.
     """
     trained = income_model(spark, data_dir)
-    test = labelled(census_load(spark, data_dir), TEST_FILE)
+    test = labelled(people(spark, data_dir), TEST_FILE)
     scored = trained.model.transform(test).select("line_id", "label", F.col("prediction").cast("double").alias("prediction"))
     target = output or f"{run_dir(spark, 'income-predictions')}/csv"
     write_csv(scored, target)
@@ -211,7 +218,7 @@ def income_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: hits and misses, accuracy, precision, recall and area under the ROC curve of the
     saved income model on the test file. A figure that needs a missing class is NULL."""
     model = income_model(spark, data_dir).model
-    scored = model.transform(labelled(census_load(spark, data_dir), TEST_FILE)).select("label", "prediction", "probability").persist()
+    scored = model.transform(labelled(people(spark, data_dir), TEST_FILE)).select("label", "prediction", "probability").persist()
     label, prediction = F.col("label") == 1, F.col("prediction") == 1
     counts = scored.agg(
         F.count(F.lit(1)).alias("people"), F.count_if(label).alias("high_income"), F.count_if(label & prediction).alias("true_positives"),

@@ -50,8 +50,9 @@ def read_filter(spark: SparkSession, path: str) -> bl.BloomFilter:
 
 
 def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(word_index, bits)``: the non-zero 64-bit words of the student filter."""
-    return student_filter(spark, data_dir).words
+    """``(word_index, bits)``: the non-zero 64-bit words of the student filter, which is written to a
+    fresh shared folder with its m, n and k."""
+    return write_filter(spark, data_dir, run_dir(spark, "student-filter")).words
 
 
 def bloom_filter_grades(spark: SparkSession, data_dir: str) -> DataFrame:

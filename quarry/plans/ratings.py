@@ -17,7 +17,7 @@ from quarry.operators import models
 from quarry.operators.relational import key_hash_split
 from quarry.operators import similarity as sim
 from quarry.session import run_dir
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import stored, write_table
 from quarry.sources.tables import read_table
 
 KEYS = ["user_id", "movie_id"]
@@ -52,23 +52,33 @@ def raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_ratings").select("user_id", "movie_id", "rating", "rated_at")
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(user_id, movie_id, rating, rated_at)``: the current rating of every pair."""
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_latest(raw_ratings(spark, data_dir))
 
 
-def ratings_split(spark: SparkSession, data_dir: str, weights: Sequence[float] = (0.5, 0.5), seed: int = 12345) -> DataFrame:
+def latest_ratings(spark: SparkSession, data_dir: str, table: str | None = None, output: str | None = None) -> DataFrame:
+    """``(user_id, movie_id, rating, rated_at)``: the current rating of every pair, after merging the
+    log into the ratings table at ``table`` (if any). See ``upsert_ratings``."""
+    return upsert_ratings(spark, table, raw_ratings(spark, data_dir), output or run_dir(spark, "ratings"))
+
+
+def ratings_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The sides of ``split_ratings``, written as one table with a folder for each side."""
+    return stored(split_ratings(spark, data_dir), "ratings-split", output, partition_by=["side"])
+
+
+def split_ratings(spark: SparkSession, data_dir: str, weights: Sequence[float] = (0.5, 0.5), seed: int = 12345) -> DataFrame:
     """``(user_id, movie_id, rating, side)``: each current rating on side 'train' or 'test'.
 
     The side depends only on the pair and the seed (a hash), never on partitioning or order.
     """
-    split = key_hash_split(latest_ratings(spark, data_dir), KEYS, weights, seed)
+    split = key_hash_split(current_ratings(spark, data_dir), KEYS, weights, seed)
     return split.select(*KEYS, "rating", "side")
 
 
 def write_split(spark: SparkSession, data_dir: str, output: str, mode: str = "errorifexists") -> tuple[str, str]:
     """Write the training and test tables under ``output``."""
-    split = ratings_split(spark, data_dir)
+    split = split_ratings(spark, data_dir)
     write_table(split.filter(F.col("side") == "train").drop("side"), f"{output}/train", mode)
     write_table(split.filter(F.col("side") == "test").drop("side"), f"{output}/test", mode)
     return f"{output}/train", f"{output}/test"
@@ -93,7 +103,7 @@ def ratings_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- ALS ----------------------------------------------------------------------------------
 
 def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    return ratings_split(spark, data_dir).filter(F.col("side") == side).drop("side")
+    return split_ratings(spark, data_dir).filter(F.col("side") == side).drop("side")
 
 
 _ALS_PATHS: dict[tuple[str, str], str] = {}
@@ -147,16 +157,13 @@ def als_recommend_top10(spark: SparkSession, data_dir: str, k: int = 10, output:
     model = saved_als(spark, data_dir)
     rated = _side(spark, data_dir, "train").select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
     top = models.top_unseen_items(model.userFactors, model.itemFactors, rated, k).withColumnsRenamed({"user": "user_id", "item": "movie_id"})
-    if output:
-        write_table(top, output, mode)
-        return spark.read.parquet(output)
-    return top
+    return stored(top, "recommendations", output, mode)
 
 
 # -- gradient factorization -----------------------------------------------------------------
 
 def _fit(spark: SparkSession, data_dir: str, alpha, max_steps: int, seed: int) -> fac.FactorFit:
-    return fac.fit_gradient_factors(latest_ratings(spark, data_dir), k=2, alpha=alpha, beta=0.02, tol=0.001,
+    return fac.fit_gradient_factors(current_ratings(spark, data_dir), k=2, alpha=alpha, beta=0.02, tol=0.001,
                                     max_steps=max_steps, seed=seed)
 
 
@@ -179,14 +186,14 @@ def decayed_factorization(spark: SparkSession, data_dir: str, max_steps: int = 2
 def factor_loss(spark: SparkSession, data_dir: str, value: float = 0.1, k: int = 2, beta: float = 0.02) -> DataFrame:
     """``(cells, loss)`` of constant stand-in factors (every entry ``value``) for every rater and
     movie of the current ratings."""
-    latest = latest_ratings(spark, data_dir)
+    latest = current_ratings(spark, data_dir)
     users = fac.constant_factors(latest.select("user_id").distinct(), "user_id", k, value)
     items = fac.constant_factors(latest.select("movie_id").distinct(), "movie_id", k, value)
     return fac.factor_loss(latest, users, items, beta)
 
 
 def most_active_raters(spark: SparkSession, data_dir: str, n: int = 5) -> list[int]:
-    rows = (latest_ratings(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+    rows = (current_ratings(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
             .orderBy(F.col("c").desc(), F.col("user_id")).limit(n).collect())
     return [r["user_id"] for r in rows]
 
@@ -210,17 +217,17 @@ def _set_pairs(latest: DataFrame, threshold: float) -> DataFrame:
 
 def rated_set_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """``(user_a, user_b, shared, jaccard, binary_cosine)`` of rated-movie sets with Jaccard ≥ t."""
-    return _set_pairs(latest_ratings(spark, data_dir), threshold)
+    return _set_pairs(current_ratings(spark, data_dir), threshold)
 
 
 def liked_set_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.3, liked: float = 3.0) -> DataFrame:
     """The same over liked movies (current rating at least ``liked``)."""
-    return _set_pairs(latest_ratings(spark, data_dir).filter(F.col("rating") >= F.lit(liked)), threshold)
+    return _set_pairs(current_ratings(spark, data_dir).filter(F.col("rating") >= F.lit(liked)), threshold)
 
 
 def centered_ratings(spark: SparkSession, data_dir: str, mean_over: str = "all") -> DataFrame:
     """``(user_id, movie_id, centered)``: ratings minus the rater's mean."""
-    return sim.center_ratings(latest_ratings(spark, data_dir), "user_id", "movie_id", "rating", mean_over)
+    return sim.center_ratings(current_ratings(spark, data_dir), "user_id", "movie_id", "rating", mean_over)
 
 
 def centered_cosine_pairs(spark: SparkSession, data_dir: str, queries: Sequence[int] | None = None) -> DataFrame:

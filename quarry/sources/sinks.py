@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import run_dir
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Comma-separated files with a header row, one per partition, no index column."""
@@ -27,3 +29,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def stored(df: DataFrame, name: str, output: str | None = None, mode: str = "errorifexists",
+           partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written as a Parquet table and read back, from ``output`` or from a fresh folder of the
+    shared folder. A stopped run leaves no complete table and can be repeated."""
+    path = write_table(df, output or run_dir(df.sparkSession, name), mode, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -8,29 +8,8 @@ from quarry.operators.ranking import first_n, top_n, with_positions
 from quarry.operators.joins import group_pairs
 
 
-def test_inner_join_pairs_values_sharing_a_key(spark):
-    a = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3), ("w", 5)], "key string, value int")
-    b = spark.createDataFrame([("x", 4), ("q", 6)], "key string, other int")
-    assert rel.inner_join(a, b, "key").select("value", "other").collect() == [(1, 4)]
-
-
-def test_split_tokens_keeps_duplicates_and_empties(spark):
-    lines = spark.createDataFrame([("a b",), ("c d e f",), ("g h",), ("i  j",), ("k l",)], "line string")
-    # 2 + 4 + 2 + 3 + 2 tokens: "i  j" yields an empty token between its two spaces.
-    assert rel.split_tokens(lines, "line").count() == 13
-
-
-def test_union_all_keeps_duplicates(spark):
-    a = spark.createDataFrame([("a",), ("b",), ("c",)], "v string")
-    b = spark.createDataFrame([("a",), ("b",), ("d",)], "v string")
-    assert rel.union_all(a, b).count() == 6
-    assert rel.union_distinct(a, b).count() == 4
-    assert sorted(r.v for r in rel.except_distinct(a, b).collect()) == ["c"]
-
-
-def test_count_first_and_top(spark):
+def test_first_and_top(spark):
     df = spark.createDataFrame(list(enumerate([10, 12, 11, 100, 90, 67])), "pos int, v int")
-    assert rel.count_rows(df).first()["count"] == 6
     assert [r.v for r in first_n(df, 3, "pos").collect()] == [10, 12, 11]
     assert [r.v for r in top_n(df, "v", 2).collect()] == [100, 90]
 
@@ -62,12 +41,6 @@ def test_group_extremes_takes_labels_from_data(spark):
     assert out == {"x": (9, "A", 2, "Z"), "y": (None, None, None, None)}
 
 
-def test_decode_values_passes_unmapped_through_as_text(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "v int")
-    out = [r.v for r in rel.decode_values(df, "v", {1: "one", 2: "two"}).orderBy("v").collect()]
-    assert sorted(out) == ["3", "one", "two"]
-
-
 def test_key_hash_split_is_stable_and_disjoint(spark):
     df = spark.range(20000).select(F.col("id").alias("u"), (F.col("id") % 7).alias("m"))
     a = rel.key_hash_split(df, ["u", "m"], [0.5, 0.5], 12345)
