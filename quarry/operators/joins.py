@@ -4,8 +4,8 @@
   join beyond the limit.
 * ``group_pairs`` emits the unordered member pairs that share a group (an item shared by two
   users, a shingle shared by two documents, a basket holding two items). A hot group is split
-  into chunks by a hash of the member, and the other side is replicated once per chunk, so the
-  quadratic work of one group spreads over many tasks instead of landing in one.
+  into chunks by a hash of the member, and every chunk meets every other in a task of its own, so
+  no task pairs more than one chunk with one other.
 * ``block_pairs`` pairs every row of a bounded query side with every row of a table through an
   equi-join on a block number, so the all-pairs work is spread evenly rather than planned as a
   cartesian product.
@@ -33,12 +33,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def group_pairs(df: DataFrame, group: str, member: str, carry: list[str] | None = None,
-                chunk_rows: int = 20_000, ordered: bool = False) -> DataFrame:
+                chunk_rows: int = 5_000, ordered: bool = False) -> DataFrame:
     """Pairs of distinct members within each group: ``(group, a, b, <carry>_a, <carry>_b)``.
 
     ``df`` holds one row per (group, member). With ``ordered=False`` only ``a < b`` is emitted.
-    Groups with more than ``chunk_rows`` members are salted: the left side is split into
-    ``ceil(size / chunk_rows)`` hash chunks and the right side is copied to each chunk.
+    Groups with more than ``chunk_rows`` members are salted: both sides are split into
+    ``ceil(size / chunk_rows)`` hash chunks, and each chunk is copied once for every chunk it meets.
     """
     carry = carry or []
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
@@ -46,17 +46,19 @@ def group_pairs(df: DataFrame, group: str, member: str, carry: list[str] | None
            .select(group, F.ceil(F.col("_size") / F.lit(chunk_rows)).cast("int").alias("_chunks")))
     hot = broadcast_if_small(hot)
     tagged = df.join(hot, group, "left").withColumn("_chunks", F.coalesce(F.col("_chunks"), F.lit(1)))
+    chunk = F.pmod(F.xxhash64(F.col(member)), F.col("_chunks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
     left = tagged.select(
         F.col(group), F.col(member).alias("a"), *[F.col(c).alias(c + "_a") for c in carry],
-        F.pmod(F.xxhash64(F.col(member)), F.col("_chunks")).cast("int").alias("_salt"),
+        chunk.alias("_left"), every.alias("_right"),
     )
     right = tagged.select(
         F.col(group), F.col(member).alias("b"), *[F.col(c).alias(c + "_b") for c in carry],
-        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_salt"),
+        every.alias("_left"), chunk.alias("_right"),
     )
     cond = (F.col("a") != F.col("b")) if ordered else (F.col("a") < F.col("b"))
-    joined = left.join(right, [group, "_salt"]).filter(cond)
-    return joined.drop("_salt")
+    joined = left.join(right, [group, "_left", "_right"]).filter(cond)
+    return joined.drop("_left", "_right")
 
 
 def block_pairs(queries: DataFrame, table: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -67,7 +69,7 @@ def block_pairs(queries: DataFrame, table: DataFrame, blocks: int | None = None)
     """
     if blocks is None:
         rows = table.count()
-        blocks = max(1, min(4096, math.ceil(rows / 2_000)))
+        blocks = max(1, math.ceil(rows / 2_000))
     tbl = table.withColumn("_block", F.pmod(F.xxhash64(*[F.col(c) for c in table.columns]), F.lit(blocks)).cast("int"))
     qry = queries.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return qry.join(tbl, "_block").drop("_block")

@@ -21,7 +21,7 @@ from quarry.operators.relational import group_count, group_extremes, group_share
 from quarry.session import run_dir
 from quarry.sources.delimited import parse_fields, split_trimmed, trim_blanks
 from quarry.sources.sinks import write_csv, write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_version
 
 # The 15 fields of a census line, in order.
 CENSUS_SCHEMA = StructType([
@@ -178,13 +178,17 @@ def train_income_model(spark: SparkSession, data_dir: str, path: str | None = No
     return IncomeModel(path, reloaded, plan, check["rows"], check["accuracy"])
 
 
-_TRAINED: dict[tuple[str, str], IncomeModel] = {}
+_TRAINED: dict[tuple, IncomeModel] = {}
+
+
+def _model_key(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "census_lines")
 
 
 def income_model(spark: SparkSession, data_dir: str) -> IncomeModel:
-    """The income model of this data folder, trained once per application and reloaded from the
+    """The income model of these census lines, trained once per application and reloaded from the
     shared folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _model_key(spark, data_dir)
     if key not in _TRAINED:
         _TRAINED[key] = train_income_model(spark, data_dir)
     trained = _TRAINED[key]
@@ -195,7 +199,7 @@ def income_model(spark: SparkSession, data_dir: str) -> IncomeModel:
 def income_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``(train_rows, features, train_accuracy)`` for a freshly fitted and saved pipeline."""
     trained = train_income_model(spark, data_dir)
-    _TRAINED[(spark.sparkContext.applicationId, data_dir)] = trained
+    _TRAINED[_model_key(spark, data_dir)] = trained
     return spark.createDataFrame([(trained.train_rows, len(trained.plan.slot_names()), trained.train_accuracy)],
                                  "train_rows bigint, features int, train_accuracy double")
 

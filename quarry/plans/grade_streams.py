@@ -10,20 +10,23 @@ from quarry.session import run_dir
 from quarry.streaming import grades as gs
 
 
-def streaming_bloom_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_bloom_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grade records passing the student filter, produced by a stream that processes all
     available input and stops; the appended table is returned. The filter is written first, so
-    micro-batches read it instead of building it again."""
-    out = run_dir(spark, "grade-filter-stream")
-    query = gs.start_bloom_filter(spark, data_dir, write_filter(spark, data_dir, f"{out}/filter"), f"{out}/table",
+    micro-batches read it instead of building it again. A call with the ``output`` folder of an
+    earlier one goes on where that one stopped."""
+    out = output or run_dir(spark, "grade-filter-stream")
+    students = write_filter(spark, data_dir, run_dir(spark, "student-filter"))
+    query = gs.start_bloom_filter(spark, data_dir, students, f"{out}/table",
                                   f"{out}/checkpoint", file_glob="grade_records.parquet")
     query.awaitTermination()
     return spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table").select(*GRADE_COLUMNS)
 
 
-def streaming_grade_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Records of sampled courses, produced by a stream over all available input."""
-    out = run_dir(spark, "grade-sample-stream")
+def streaming_grade_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, output: str | None = None) -> DataFrame:
+    """Records of sampled courses, produced by a stream over all available input. It goes on in an
+    ``output`` folder like ``streaming_bloom_filter``."""
+    out = output or run_dir(spark, "grade-sample-stream")
     query = gs.start_course_sample(spark, data_dir, f"{out}/table", f"{out}/checkpoint", fraction,
                                    file_glob="grade_records.parquet")
     query.awaitTermination()

@@ -6,6 +6,7 @@ current rating per (rater, movie); every model and similarity job starts from th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALSModel
@@ -16,9 +17,9 @@ from quarry.operators import factorization as fac
 from quarry.operators import models
 from quarry.operators.relational import key_hash_split
 from quarry.operators import similarity as sim
-from quarry.session import run_dir
+from quarry.session import cut_lineage, run_dir
 from quarry.sources.sinks import stored, write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_version
 
 KEYS = ["user_id", "movie_id"]
 
@@ -106,7 +107,11 @@ def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     return split_ratings(spark, data_dir).filter(F.col("side") == side).drop("side")
 
 
-_ALS_PATHS: dict[tuple[str, str], str] = {}
+_ALS_PATHS: dict[tuple, str] = {}
+
+
+def _model_key(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "movie_ratings")
 
 
 def train_als(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[ALSModel, str]:
@@ -115,13 +120,13 @@ def train_als(spark: SparkSession, data_dir: str, path: str | None = None) -> tu
     model = models.fit_als(_side(spark, data_dir, "train"), rank=10, iterations=5, reg=0.01)
     path = path or f"{run_dir(spark, 'als-model')}/model"
     reloaded = models.model_round_trip(model, path)
-    _ALS_PATHS[(spark.sparkContext.applicationId, data_dir)] = path
+    _ALS_PATHS[_model_key(spark, data_dir)] = path
     return reloaded, path
 
 
 def saved_als(spark: SparkSession, data_dir: str) -> ALSModel:
-    """The saved factor model of this data folder, trained on first use in this application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The saved factor model of these ratings, trained on first use in this application."""
+    key = _model_key(spark, data_dir)
     if key not in _ALS_PATHS:
         train_als(spark, data_dir)
     return ALSModel.load(_ALS_PATHS[key])
@@ -160,6 +165,31 @@ def als_recommend_top10(spark: SparkSession, data_dir: str, k: int = 10, output:
     return stored(top, "recommendations", output, mode)
 
 
+def als_parameter_search(spark: SparkSession, data_dir: str, ranks: Sequence[int] = (5, 10, 20),
+                         regs: Sequence[float] = (0.01, 0.1), output: str | None = None) -> DataFrame:
+    """``(factors, regularisation, validation_mse, chosen, test_mse)``: one row per candidate model.
+
+    A fifth of the training side validates candidates that are fitted on the rest. The one with the
+    lowest error (then fewer factors, then more regularisation) is fitted again on the whole training
+    side, saved to ``output`` and measured on the test side, which has no part in the choice.
+    """
+    sides = cut_lineage(split_ratings(spark, data_dir))
+    train, test = (sides.filter(F.col("side") == side).drop("side") for side in ("train", "test"))
+    inner = cut_lineage(key_hash_split(train, KEYS, (0.8, 0.2), seed=2024))
+    fit, validation = (inner.filter(F.col("side") == side).drop("side") for side in ("train", "test"))
+
+    def error(model: ALSModel, pairs: DataFrame) -> float | None:
+        return models.predict_ratings(model, pairs).agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+
+    found = {(rank, reg): error(models.fit_als(fit, rank=rank, iterations=5, reg=reg), validation) for rank in ranks for reg in regs}
+    best = min(found, key=lambda c: (math.inf if found[c] is None else found[c], c[0], -c[1]))
+    model = models.model_round_trip(models.fit_als(train, rank=best[0], iterations=5, reg=best[1]),
+                                    output or f"{run_dir(spark, 'als-model')}/model")
+    test_mse = error(model, test)
+    rows = [(rank, reg, mse, (rank, reg) == best, test_mse if (rank, reg) == best else None) for (rank, reg), mse in found.items()]
+    return spark.createDataFrame(rows, "factors int, regularisation double, validation_mse double, chosen boolean, test_mse double")
+
+
 # -- gradient factorization -----------------------------------------------------------------
 
 def _fit(spark: SparkSession, data_dir: str, alpha, max_steps: int, seed: int) -> fac.FactorFit:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -17,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Number of rows and files of a table and its last change: differs once its data are replaced."""
+    return tuple(read_table(spark, data_dir, name).agg(
+        F.count(F.lit(1)), F.count_distinct("_metadata.file_path"), F.max("_metadata.file_modification_time")).first())
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table from literal rows, for lookups and parameters (query ids, teleport weights)."""
     return spark.createDataFrame(list(rows), schema)

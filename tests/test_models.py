@@ -47,6 +47,15 @@ def test_gradient_step_matches_numpy(spark, small_ratings):
         assert np.allclose([r.f0, r.f1], q[r.id] + 0.01 * gq[r.id])
 
 
+def test_an_exploding_loss_is_an_error(spark):
+    # Three hundred ratings of one movie: their summed gradient overshoots at this rate.
+    popular = spark.range(300).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), F.lit(5.0).alias("rating"))
+    with pytest.raises(ArithmeticError):
+        fac.fit_gradient_factors(popular, alpha=0.1, max_steps=12)
+    averaged = fac.fit_gradient_factors(popular, alpha=0.1, max_steps=4, average=True)
+    assert averaged.trace[-1][2] < averaged.start_loss
+
+
 def test_decayed_rate_schedule():
     rate = fac.decayed_rate(0.001, 0.02, 100)
     assert rate(0) == 0.001
