@@ -7,7 +7,8 @@ that the passage holds.
 Items of similar length form blocks, and each word has an upper bound per block. Running sums of these bounds show, for
 all passages of a document at once, which blocks can reach the threshold; as in block-max WAND, only there are
 postings read. Each hit is verified: the item's question and its answer, the last sentence, must both be there as
-runs of five words.
+runs of five words. Marks around words do not count. A short question or answer is verified together with the words next
+to it, so one changed word, which touches five runs, does not hide an item.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,21 @@ from pyspark.sql import functions as F
 
 EDGE_MARKS = b".,;:!?\"'()[]{}<>*#&%$|-"
 K1, B = 1.2, 0.75
+WIDTH = 5
+#: Words with so many runs that one changed word touches a fifth of them.
+CONTEXT = 6 * WIDTH - 1
 
 
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def shingles(words: list[bytes], width: int = 5) -> set[tuple]:
+def bare_words(words: list[bytes]) -> list[bytes]:
+    """``words`` without the marks around them; marks alone are no words."""
+    return [bare for w in words if (bare := w.strip(EDGE_MARKS))]
+
+
+def shingles(words: list[bytes], width: int = WIDTH) -> set[tuple]:
     """Runs of ``width`` words; a shorter text is one run."""
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
@@ -42,12 +52,13 @@ def _round_up(n: int) -> int:
 
 
 class ItemIndex:
-    """Postings, block bounds and the shingles to verify, for items (item_id, text) with at least one word."""
+    """Postings, block bounds and the parts to verify, for items (item_id, text) with at least one word."""
 
     def __init__(self, items: list[tuple], block: int = 8):
-        texts = sorted(((split_words(t), i, t) for i, t in items if split_words(t)), key=lambda x: (len(x[0]), x[1]))
+        bare = ((bare_words(split_words(t)), i, t) for i, t in items)
+        texts = sorted((x for x in bare if x[0]), key=lambda x: (len(x[0]), x[1]))
         self.ids = [i for _, i, _ in texts]
-        counts = [Counter(w.strip(EDGE_MARKS) for w in words) for words, _, _ in texts]
+        counts = [Counter(words) for words, _, _ in texts]
         found_in = Counter(w for c in counts for w in c)
         self.terms = {w: n + 1 for n, w in enumerate(found_in)}
         mean = sum(len(w) for w, _, _ in texts) / max(1, len(texts))
@@ -69,12 +80,14 @@ class ItemIndex:
         self.block = block
         self.checks = []
         for words, _, text in texts:
-            *question, answer = re.split(r"(?<=[.!?])\s+", text.strip())
-            parts = [split_words(" ".join(question)), split_words(answer)] if question else [words]
-            self.checks.append([shingles(p) for p in parts if p])
+            answer = len(bare_words(split_words(re.split(r"(?<=[.!?])\s+", text.strip())[-1])))
+            question = len(words) - answer
+            parts = [(words[:max(question, CONTEXT)], words[:question]), (words[-max(answer, CONTEXT):], words[question:])]
+            self.checks.append([(shingles(around), set(own)) for around, own in parts if own])
 
     def search(self, words: list[bytes], codes: np.ndarray, threshold: float, overlap: float) -> dict[int, tuple]:
-        """Items in a document: number of the item to (score, question overlap, answer overlap)."""
+        """Items in a document: number of the item to (score, question overlap, answer overlap). ``words`` may have marks
+        around them, but none are marks alone."""
         found: dict[int, tuple] = {}
         at = np.flatnonzero(codes)
         if not len(at):
@@ -91,15 +104,32 @@ class ItemIndex:
                 totals = np.bincount(items, scores, len(self.ids))
                 hits = [n for n in np.flatnonzero(totals >= threshold) if self.reach[n // self.block] == reach]
                 if hits:
-                    passage = shingles(words[starts[p]:starts[p] + 2 * reach])
-                    passage_words = set(words[starts[p]:starts[p] + 2 * reach])
+                    passage = Passage(words[starts[p]:starts[p] + 2 * reach])
                 for n in hits:
-                    shares = [sum(s in passage if len(s) == 5 else passage_words.issuperset(s) for s in part) / len(part) for part in self.checks[n]]
-                    if min(shares) >= overlap and totals[n] > found.get(n, (0,))[0]:
+                    if totals[n] > found.get(n, (0,))[0] and all(passage.holds(*part, overlap) for part in self.checks[n]):
+                        shares = [passage.share(runs) for runs, _ in self.checks[n]]
                         found[n] = (float(totals[n]), shares[0], shares[-1])
         return found
 
 
+class Passage:
+    """A stretch of a document in which parts of items are looked up."""
+
+    def __init__(self, words: list[bytes]):
+        bare = bare_words(words)
+        self.runs, self.words, self.text = shingles(bare), set(bare), b" ".join(bare)
+
+    def share(self, runs: set[tuple]) -> float:
+        return sum(r in self.runs if len(r) == WIDTH else self.words.issuperset(r) for r in runs) / len(runs)
+
+    def holds(self, runs: set[tuple], own: set[bytes], overlap: float) -> bool:
+        """Whether enough ``runs`` are there, at least half and all but those that one changed word touches, and half of
+        the part's ``own`` words, which may have other characters attached."""
+        share = self.share(runs)
+        enough = share >= overlap or share >= 0.5 and (1 - share) * len(runs) < WIDTH + 0.5
+        return enough and 2 * sum(w in self.text for w in own) >= len(own)
+
+
 _CODES: dict[str, dict[bytes, int]] = {}
 
 
@@ -109,7 +139,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
 
     ``benchmark``: item_id and text. Its index is broadcast; a large benchmark is split by hash into shards of about
     ``shard_items`` items and ``shard_chars`` characters, each searched for in a pass of its own. Items and documents
-    without words match nothing. A document with several copies of an item gives one row. Items without an id count.
+    without words match nothing. The overlaps are shares of runs of five words, and ``overlap`` is the least for both,
+    but for items so short that one changed word takes more. A document with several copies of an item gives one row. Items without an id count.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
@@ -140,8 +171,10 @@ def _search(docs: DataFrame, shared, threshold: float, overlap: float) -> DataFr
                 try:
                     coded = np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
                 except KeyError:
-                    codes.update((w, index.terms.get(w.strip(EDGE_MARKS), 0)) for w in set(words) if w not in codes)
+                    codes.update((w, index.terms.get(bare, 0) if (bare := w.strip(EDGE_MARKS)) else -1) for w in set(words) if w not in codes)
                     coded = np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
+                if len(coded) and coded.min() < 0:  # marks alone would stretch a copy beyond its passage
+                    words, coded = list(compress(words, coded >= 0)), coded[coded >= 0]
                 rows += [(doc.as_py(), index.ids[n], *hit) for n, hit in index.search(words, coded, threshold, overlap).items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, kinds)], names=names)
 

@@ -29,6 +29,24 @@ def test_finds_every_copied_item_and_nothing_else(spark):
         assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_marks_and_one_changed_word_do_not_hide_an_item(spark):
+    question = "Which river carries the grain barges from the northern hills down to the old harbour every autumn?"
+    item = f"{question} The slow Aldwater."
+    around = "people talked for hours about weather and bread " * 5
+    copies = {
+        1: f"&&&{item}&&&",
+        2: f"\u201c{item}\u201d",
+        3: "> " + item.replace(" ", " | "),  # as in a quoted table row
+        4: f"{question} The slow Oldwater.",
+        5: f"{question} Nobody could tell.",
+        6: "The slow Aldwater.",
+    }
+    docs = spark.createDataFrame([(i, f"{around}{text} {around}") for i, text in copies.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "Who built the mill by the bridge, and in which year was it sold to the miller's guild? Adam."), (3, "?!")],
+                                      "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
