@@ -19,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import labelled_sample
+from quarry.operators.joins import broadcast_if_small
+
+from .sampling import first_of_each_class, known_labels, labelled_sample
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (3, 4, 5, 6)
 EDGE_MARKS = b".,;:!?\"'()[]{}<>*#&%$|-"
 #: Scores are shifted so that this is the best cut on validation texts.
 DECISION = 0.3
+#: Score histograms have this many bins per unit of the logit.
+BINS = 100
 
 
 def word_features(word: bytes, buckets: int) -> list[int]:
@@ -135,26 +139,38 @@ def _initial_embeddings(texts: list[list[bytes]], labels: np.ndarray, buckets: i
     return out
 
 
-def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+def _best_cut(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
     """The logit in the middle between two scores that gives the highest F1, of cuts that flag more toxic texts than
-    others; below the highest score if there is none."""
+    others; below the highest score if there is none. A score stands for as many texts as its weight."""
     order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    flagged = np.arange(1, len(scores) + 1)
-    f1 = np.where(2 * hits > flagged, 2 * hits / (flagged + labels.sum()), 0)
+    hits = np.cumsum((labels * weights)[order])
+    flagged = np.cumsum(weights[order])
+    f1 = np.where(2 * hits > flagged, 2 * hits / (flagged + hits[-1]), 0)
     ranked = np.append(scores[order], scores[order][-1] - 1)
     f1[ranked[:-1] == ranked[1:]] = 0
     top = int(np.argmax(f1))
     return float(ranked[top] + ranked[top + 1]) / 2
 
 
+def _set_cuts(model: ToxicityModel, logits: np.ndarray, labels: np.ndarray, langs: np.ndarray, counts: np.ndarray,
+              weights: np.ndarray) -> None:
+    """Shift the model so that the best overall cut is at ``DECISION``, and set the threshold of each language with at
+    least ten toxic and ten other texts."""
+    shift = _logit(DECISION) - _best_cut(logits, labels, weights)
+    model.intercept += shift
+    for lang in np.unique(langs):
+        own = langs == lang
+        if min((counts * labels)[own].sum(), (counts * (1 - labels))[own].sum()) >= 10:
+            model.thresholds[str(lang)] = 1 / (1 + math.exp(-_best_cut(logits[own] + shift, labels[own], weights[own])))
+
+
 def train_toxicity(rows: list[tuple], buckets: int = 1 << 16, dims: int = 8, filters: int = 8, epochs: int = 6,
-                   rate: float = 0.02, seed: int = 7) -> ToxicityModel:
+                   rate: float = 0.02, seed: int = 7, validate: bool = True) -> ToxicityModel:
     """Fit the classifier on (text, label, lang) rows. Needs at least one row of each label; with fewer the
     model gives every text the observed share of toxic texts.
 
-    A fifth of the rows is kept for validation: it sets the shift that puts the best overall cut at
-    ``DECISION`` and the threshold of each language with at least ten toxic and ten other texts.
+    A fifth of the rows is kept for validation and sets the cuts. Without ``validate`` all rows are learned from and
+    the cuts are left to the caller.
     """
     rng = np.random.default_rng(seed)
     texts = [(t or "").encode("utf-8", "replace").split() for t, _, _ in rows]
@@ -166,7 +182,7 @@ def train_toxicity(rows: list[tuple], buckets: int = 1 << 16, dims: int = 8, fil
     if positives in (0, len(labels)):
         model.intercept = math.log((positives + 0.5) / (len(labels) - positives + 0.5)) if len(labels) else -3.0
         return model
-    validation = np.arange(len(rows)) % 5 == 4
+    validation = (np.arange(len(rows)) % 5 == 4) & validate
     if not labels[validation].any() or labels[validation].all() or labels[~validation].sum() in (0, (~validation).sum()):
         validation[:] = False
     train = np.flatnonzero(~validation)
@@ -178,16 +194,13 @@ def train_toxicity(rows: list[tuple], buckets: int = 1 << 16, dims: int = 8, fil
     model.intercept = -2.0
     _descend(model, [texts[i] for i in train], labels[train], epochs, rate, rng)
 
+    if not validate:
+        return model
     held = np.flatnonzero(validation) if validation.any() else train
     scorer = ToxicityScorer(model)
     logits = np.array([_logit(model.probability(scorer.pooled(texts[i]))) for i in held])
-    shift = _logit(DECISION) - _best_cut(logits, labels[held])
-    model.intercept += shift
-    langs = np.array([str(rows[i][2]) for i in held])
-    for lang in np.unique(langs):
-        own = langs == lang
-        if min(labels[held][own].sum(), (1 - labels[held][own]).sum()) >= 10:
-            model.thresholds[str(lang)] = 1 / (1 + math.exp(-_best_cut(logits[own] + shift, labels[held][own])))
+    ones = np.ones(len(held))
+    _set_cuts(model, logits, labels[held], np.array([str(rows[i][2]) for i in held]), ones, ones)
     return model
 
 
@@ -267,8 +280,57 @@ def _descend(model: ToxicityModel, texts: list[list[bytes]], labels: np.ndarray,
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_docs: int = 4000,
                  max_chars: int = 20_000) -> ToxicityModel:
-    """Train on at most ``max_docs`` texts of each class, none longer than ``max_chars``."""
-    return train_toxicity(labelled_sample(docs, labels, label, max_docs, max_chars))
+    """Train on at most ``max_docs`` texts of each class, none longer than ``max_chars``, and set the cuts on all labelled
+    texts.
+
+    A fifth of the documents is never learned from, so there are unseen texts in small tables too.
+    """
+    known = known_labels(labels, label)
+    unseen = F.pmod(F.xxhash64(F.lit("unseen"), "doc_id"), F.lit(5)) == 0
+    for learnable in (known.where(~unseen), known):
+        rows = labelled_sample(docs, learnable, "label", max_docs, max_chars)
+        if len({y for _, y, _ in rows}) == 2:
+            break
+    else:
+        return train_toxicity(rows)
+    model = train_toxicity(rows, validate=False)
+
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    learned = first_of_each_class(learnable, max_docs).select("doc_id", F.lit(True).alias("chosen"))
+    short = F.coalesce(F.length("text") <= max_chars, F.lit(False))
+    texts = docs.select("doc_id", "text", lang.cast("string").alias("lang")).join(broadcast_if_small(known), "doc_id").join(
+        F.broadcast(learned), "doc_id", "left").select(
+        "text", "lang", "label", short.alias("short"), (short & F.col("chosen").isNotNull()).alias("learned"))
+    _calibrate(model, texts)
+    return model
+
+
+def _calibrate(model: ToxicityModel, texts: DataFrame) -> None:
+    """Set the cuts from histograms of the scores of ``texts`` (text, lang, label, short, learned).
+
+    Texts that were learned from score too well. The unseen short texts of their class stand for them, so both
+    classes keep their shares of the table.
+    """
+    shared, key = texts.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(key, shared.value)
+        for batch in batches:
+            pooled = [scorer.pooled((t.as_py() or "").encode("utf-8", "replace").split()) for t in batch.column(0)]
+            found = [round(_logit(p) * BINS) for p in scorer.model.probability(np.array(pooled))] if pooled else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.int32())], names=["lang", "label", "short", "learned", "bin"])
+
+    rows = texts.mapInArrow(bins, "lang string, label int, short boolean, learned boolean, bin int").groupBy(
+        "lang", "label", "short", "learned", "bin").count().orderBy("bin", "label", "lang", "short", "learned").collect()
+    labels, short, learned, places, counts = (np.array([r[c] for r in rows]) for c in ("label", "short", "learned", "bin", "count"))
+    weights = counts.astype(float)
+    stand_ins = [short & ~learned & (labels == y) for y in (0, 1)]
+    if all(s.any() for s in stand_ins):
+        for y, s in enumerate(stand_ins):
+            weights[s] *= 1 + counts[learned & (labels == y)].sum() / counts[s].sum()
+        weights[learned] = 0
+    used = weights > 0
+    _set_cuts(model, places[used] / BINS, labels[used], np.array([str(r["lang"]) for r in rows])[used], counts[used], weights[used])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

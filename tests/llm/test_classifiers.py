@@ -39,6 +39,20 @@ def test_toxicity_finds_one_word_in_held_out_texts(spark):
     assert right >= 190
 
 
+def test_toxicity_cuts_do_not_depend_on_the_size_of_the_sample(spark):
+    # Made-up texts: a tenth is toxic, and half of the clean ones quote the same insult, so only the share of toxic texts can tell where to cut.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        words = [rng.choice(ORDINARY) for _ in range(30)]
+        toxic = i % 10 == 0
+        rows.append((i, " ".join([*words, "nitwit"] if toxic or i % 2 else words), "en", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), max_docs=200)
+    flagged = toxicity.score_toxicity(docs, model).where("flagged").count()
+    assert flagged < 300
+
+
 def test_toxicity_scores_the_whole_of_a_long_text():
     model = toxicity.train_toxicity(made_up(400, insult))
     scorer = toxicity.ToxicityScorer(model, block=1000)
