@@ -2,9 +2,9 @@
 
 A standard-library parser turns a page into a stream of events, and these into blocks (paragraphs, headings, list
 items). The ratio of text to tags per block, smoothed by a Gaussian over its neighbours, is high in the
-article and low in menus. Splitting the ratios into two clusters gives the seeds of the content, and the
-innermost section that holds nearly all of them is the article. All of its blocks are then returned, short ones
-too, but for parts that are marked as something else.
+article and low in menus. Splitting the ratios into two clusters gives the seeds of the content. The article is the
+<article> or <main> around nearly all of them, or else the innermost section that also holds every other block of
+prose. All of its blocks are then returned, short ones too, but for parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -22,32 +22,50 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr img".split())
 #: Elements that never hold article text.
-SKIPPED = frozenset("nav aside footer form script style noscript template iframe object svg math button select textarea "
+SKIPPED = frozenset("nav aside footer script style noscript template iframe object svg math button select textarea "
                     "dialog menu head title canvas audio video".split())
 SECTIONS = frozenset("article main section div td body html".split())
 #: Words in a class or id that mark something other than the article.
 SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
                           "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
                           "promotion related respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters, and characters per tag, from which a block is prose.
+PROSE_CHARS, PROSE_RATIO = 80, 10
 #: An element that starts while one of these is open ends it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
 
 
+def _names_furniture(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether class, role or id mark something other than the article. Ids of headings and of an article's sections are
+    often made from titles ("related-work"): a heading's id never counts, a section's only if all its words do."""
+    for k, v in attrs:
+        if k in ("class", "id", "role") and v:
+            words = {w for w in re.split(r"[^a-z]+", v.lower()) if w}
+            title = k == "id" and (inside or tag == "section" or tag in HEADINGS)
+            if words & SKIPPED_NAMES and not (title and (tag in HEADINGS or words - SKIPPED_NAMES)):
+                return True
+    return False
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks: text, number of tags, and the open sections around them."""
+    """Collects blocks: text, number of tags, the open sections around them, and the numbers of the open elements whose
+    names mark something other than the article. Layout wrappers can have such names too, so these blocks are kept
+    until the whole page is known."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
-        self.skipping = self.sections = self.tags = 0
+        self.open: list[tuple[str, int, bool, int]] = []
+        self.skipping = self.sections = self.tags = self.marked = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[str, int, tuple]] = []
+        self.blocks: list[tuple[str, int, tuple, tuple]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, tuple((name, n) for name, n, _ in self.open if n)))
+            self.blocks.append((text, self.tags, tuple((name, n) for name, n, _, _ in self.open if n),
+                                tuple(mark for *_, mark in self.open if mark)))
             self.tags = 0
         self.text = []
 
@@ -59,13 +77,13 @@ class _Blocks(HTMLParser):
                 self.close_open(ENDED_BY.get(tag, set()) | {"p"})
         if tag in VOID:
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
-        skip = tag in SKIPPED or (tag == "header" and not inside) or (tag not in ("body", "html", "article", "main") and bool(names & SKIPPED_NAMES)) \
-            or any(k == "hidden" for k, _ in attrs)
+        inside = any(name in ("article", "main") for name, *_ in self.open)
+        marked = tag == "form" or (tag not in ("body", "html", "article", "main") and _names_furniture(tag, attrs, inside))
+        skip = tag in SKIPPED or (tag == "header" and not inside) or (marked and tag in INLINE) or any(k == "hidden" for k, _ in attrs)
         self.sections += tag in SECTIONS
         self.skipping += skip
-        self.open.append((tag, self.sections if tag in SECTIONS else 0, skip))
+        self.marked += marked
+        self.open.append((tag, self.sections if tag in SECTIONS else 0, skip, self.marked if marked else 0))
 
     def close_open(self, tags: set[str]) -> None:
         """End the nearest open element of ``tags`` that lies in the innermost section or list."""
@@ -77,7 +95,7 @@ class _Blocks(HTMLParser):
                 return
 
     def close_from(self, i: int) -> None:
-        self.skipping -= sum(skip for _, _, skip in self.open[i:])
+        self.skipping -= sum(skip for _, _, skip, _ in self.open[i:])
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,6 +132,28 @@ def content_seeds(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return upper
 
 
+def _without_furniture(blocks: list[tuple]) -> list[tuple]:
+    """(text, tags, sections) of the blocks outside marked elements. An element with more than half of the longest
+    <article> or <main>, or of a page without them, is a wrapper and stays."""
+    sizes: Counter = Counter()
+    for text, _, around, _ in blocks:
+        sizes.update({s: len(text) for s in around if s[0] in ("article", "main")})
+    longest = max(sizes, key=sizes.__getitem__, default=None)
+    total, held = 0, Counter()
+    for text, _, around, marks in blocks:
+        if longest is None or longest in around:
+            total += len(text)
+            held.update(dict.fromkeys(marks, len(text)))
+    kept, passed = [], 0
+    for text, tags, around, marks in blocks:
+        if all(2 * held[m] > total for m in marks):
+            kept.append((text, tags + passed, around))
+            passed = 0
+        else:
+            passed += tags
+    return kept
+
+
 def main_text(html: str, piece: int = 1 << 16) -> str:
     """The article's blocks, joined by spaces; empty if the page has none."""
     parser = _Blocks()
@@ -121,21 +161,25 @@ def main_text(html: str, piece: int = 1 << 16) -> str:
         parser.feed(html[begin:begin + piece])
     parser.close()
     parser.end_block()
-    if not parser.blocks:
+    blocks = _without_furniture(parser.blocks)
+    if not blocks:
         return ""
-    lengths = np.array([len(text) for text, _, _ in parser.blocks], float)
-    seeds = content_seeds(lengths / np.array([max(tags, 1) for _, tags, _ in parser.blocks]))
+    lengths = np.array([len(text) for text, _, _ in blocks], float)
+    ratios = lengths / np.array([max(tags, 1) for _, tags, _ in blocks])
+    seeds = content_seeds(ratios)
+    prose = (lengths >= PROSE_CHARS) & (ratios >= PROSE_RATIO)
     held: Counter = Counter()
-    for length, seed, (_, _, around) in zip(lengths, seeds, parser.blocks):
+    rich: Counter = Counter()
+    for length, seed, is_prose, (_, _, around) in zip(lengths, seeds, prose, blocks):
         if seed:
             held.update(dict.fromkeys(around, length))
+        if is_prose:
+            rich.update(around)
     most = 0.9 * lengths[seeds].sum()
-    section = max((s for s, n in held.items() if n >= most), key=lambda s: s[1], default=None)
-    if section:
-        around = next(a for _, _, a in parser.blocks if section in a)
-        outer = [s for s in around[:around.index(section) + 1] if s[0] in ("article", "main")]
-        section = outer[-1] if outer else section
-    return " ".join(text for text, _, around in parser.blocks if section is None or section in around)
+    sections = [s for s, n in held.items() if n >= most]
+    section = max((s for s in sections if s[0] in ("article", "main")), key=lambda s: s[1], default=None) or max(
+        (s for s in sections if rich[s] == prose.sum()), key=lambda s: s[1], default=None)
+    return " ".join(text for text, _, around in blocks if section is None or section in around)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

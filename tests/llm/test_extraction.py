@@ -18,6 +18,20 @@ def test_article_without_markup_of_its_own():
     assert main_text(page) == f"Mill {PROSE} Yes. {PROSE}"
 
 
+def test_one_long_paragraph_does_not_hide_the_others():
+    parts = [f"{i} " + " ".join([PROSE] * (90 if i == 4 else 3)) for i in range(9)]
+    page = "<body><div>" + "".join(f"<div><p>{p}</p></div>" for p in parts) + "</div><div><a href='/'>Home</a></div></body>"
+    assert main_text(page) == " ".join(parts)
+
+
+def test_wrappers_and_titles_with_names_of_page_furniture():
+    article = f"<h2 id='social-history'>History</h2><p>{PROSE}</p><section id='related-work'><p>{PROSE}</p></section>"
+    expected = f"History {PROSE} {PROSE}"
+    extra = f"<div class='sidebar'><p>{PROSE}</p></div>"
+    assert main_text(f"<body><div class='content no-sidebar'><article>{article}</article>{extra}</div></body>") == expected
+    assert main_text(f"<body><form><div class='page has-sidebar'>{article}{extra}</div></form></body>") == expected
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "just text"), (3, "u", "just text"), (4, "u", "<p>" + f"{PROSE} " * 5000), (5, "u", "<div" * 50), (6, "u", "</p></div><p>x")]
     pages = spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, text int")
