@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
-from . import (decontamination, extraction, line_rules, near_duplicates, packing, quality, repeated_runs, reply_trees,
-               toxicity, warc)
+from . import (ball_search, decontamination, extraction, line_rules, near_duplicates, packing, quality, repeated_runs, reply_trees,
+               token_files, toxicity, warc)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -83,3 +83,16 @@ def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataF
     """All documents without later copies of passages of 50 words or more, and how many characters went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars_before"))
     return repeated_runs.remove_repeated_runs(docs)
+
+
+def coded_token_ids(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to coded files and list what the files hold, with the CRC-32 of the ids."""
+    path = run_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
+                                  tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each item of the benchmark best."""
+    return ball_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
