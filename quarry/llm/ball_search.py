@@ -4,9 +4,12 @@ A document's coordinate for a term is a whole number: the term's weight times a
 falls with the document's length. A query has 1 for each of its terms, so the inner product is the score.
 
 Every task builds trees over its own documents. A node knows the centroid of its documents and the radius of the ball
-that holds them, so no document below it scores more than ``query * centroid + |query| * radius``. A query visits nodes
-in the order of these bounds, scores documents at the leaves in whole numbers, and stops once no bound reaches the worst
-of the best scores so far. Bounds are rounded up, so no document is missed.
+that holds them, so no document below it scores more than ``query * centroid + |query| * radius``. Documents have many
+terms that a query lacks, and these widen the ball. So terms are also dealt into groups with a ball each, and the radii of
+the query's groups add up to a second, mostly tighter bound.
+
+A query visits nodes in the order of these bounds, scores documents at the leaves in whole numbers, and stops once no
+bound reaches the worst of the best scores so far. Bounds are rounded up, so no document is missed.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import top_k_per_group
 from quarry.session import run_dir
 
-LEAF_DOCS, TREE_DOCS = 128, 16_384
-#: Bounds are raised by this share, far more than floating-point sums can lose.
-ROUNDING = 1e-9
+LEAF_DOCS, TREE_DOCS, GROUPS = 64, 16_384, 1024
+#: Squared distances are raised by this share of the longest vector's square, more than floating-point sums can lose.
+ROUNDING = 1e-12
 #: Lower case for A to Z and a space for every other ASCII character but digits and letters.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -80,7 +83,8 @@ class BallTree:
         self.ids = ids
         self.children: list[tuple[int, int] | None] = []
         self.leaves: dict[int, tuple] = {}
-        radii, centroids = [], []
+        self.group_terms = -(-(int(terms.max()) + 1) // GROUPS)
+        radii, group_radii, centroids = [], [], []
         waiting = [(np.arange(len(ids)), -1, 0)]
         links: dict[int, list[int]] = {}
         while waiting:
@@ -96,6 +100,7 @@ class BallTree:
             centroid = np.bincount(where, value) / len(docs)
             away = norms - 2 * products(centroid) + centroid @ centroid
             radii.append(math.sqrt(max(0.0, away.max()) + ROUNDING * norms.max()))
+            group_radii.append(self._group_radii(row, own // self.group_terms, where, value, centroid, ROUNDING * norms.max()))
             centroids.append((own, centroid))
             if len(docs) <= LEAF_DOCS:
                 self.leaves[node] = (docs, terms[at], values[at], np.flatnonzero(np.diff(row, prepend=-1)))
@@ -106,7 +111,7 @@ class BallTree:
             other = self._vector(int((norms - 2 * near_first).argmax()), row, where, value, len(own))
             order = np.argsort(near_first - products(other), kind="stable")
             waiting += [(docs[order[:len(docs) // 2]], node, 0), (docs[order[len(docs) // 2:]], node, 1)]
-        self.links, self.radii = links, np.array(radii)
+        self.links, self.radii, self.group_radii = links, np.array(radii), np.array(group_radii).T.copy()
         # Centroid entries by term, so a query reads only those of its own terms.
         all_terms = np.concatenate([own for own, _ in centroids])
         by_term = np.argsort(all_terms, kind="stable")
@@ -121,12 +126,27 @@ class BallTree:
         out[where[begin:end]] = value[begin:end]
         return out
 
+    @staticmethod
+    def _group_radii(row: np.ndarray, groups: np.ndarray, where: np.ndarray, value: np.ndarray, centroid: np.ndarray, error: float) -> np.ndarray:
+        """Largest distance from the centroid within each group of terms. Terms ascend within a document, so those of a
+        group lie together; a document without any has the centroid's own length there."""
+        lengths = np.bincount(groups, centroid * centroid, GROUPS)
+        group = groups[where]
+        begins = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+        away = np.add.reduceat(value * (value - 2 * centroid[where]), begins) + lengths[group[begins]]
+        largest = lengths.copy()
+        np.maximum.at(largest, group[begins], away)
+        return np.sqrt(largest + error)
+
     def bounds(self, query: np.ndarray) -> np.ndarray:
         """For every node a number that no document below it exceeds."""
         begin, end = np.searchsorted(self.centroid_terms, query), np.searchsorted(self.centroid_terms, query, "right")
         at = np.repeat(begin - np.cumsum(end - begin) + end - begin, end - begin) + np.arange((end - begin).sum())
         near = np.bincount(self.centroid_nodes[at], self.centroid_values[at], len(self.radii))
-        return (near + math.sqrt(len(query)) * self.radii) * (1 + ROUNDING) + 1
+        query = query[query < self.group_terms * GROUPS]
+        groups, terms = np.unique(query // self.group_terms, return_counts=True)
+        beyond = np.minimum(math.sqrt(len(query)) * self.radii, np.sqrt(terms) @ self.group_radii[groups])
+        return (near + beyond) * (1 + ROUNDING) + 1
 
     def search(self, query: np.ndarray, wanted: np.ndarray, best: Best) -> int:
         """Add the documents of this tree to ``best``; ``wanted`` marks the terms of ``query``. Returns the leaves visited."""

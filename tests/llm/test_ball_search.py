@@ -61,7 +61,7 @@ def test_queries_in_several_passes(spark):
 
 def test_trees_prune_without_loss():
     rng = np.random.default_rng(5)
-    topic = np.repeat(np.arange(40), 200)
+    topic = np.repeat(np.arange(64), 125)
     terms = topic[:, None] * 12 + np.arange(12)
     values = 10**9 + rng.integers(0, 10**8, terms.shape)
     tree = BallTree(np.arange(len(topic)), np.arange(len(topic) + 1) * 12, terms.ravel(), values.ravel())
