@@ -11,7 +11,7 @@ from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 from . import (ball_search, decontamination, extraction, line_rules, near_duplicates, packing, quality, repeated_runs, reply_trees,
-               token_files, toxicity, warc)
+               token_alignment, token_files, toxicity, warc)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -96,3 +96,16 @@ def coded_token_ids(spark: SparkSession, data_dir: str, tokenizer_path: str | No
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each item of the benchmark best."""
     return ball_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents, and count how common the linked ids are in the whole table."""
+    folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], run_dir(spark, "alignment")
+    a_path, b_path = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), a_path, b_path)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.parquet(path)
+    counts = token_alignment.pair_counts(aligned, token_alignment.SentencePieceSide(b_path).size)
+    return token_alignment.score_links(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
