@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .worker_state import held
+
 EDGE_MARKS = b".,;:!?\"'()[]{}<>*#&%$|-"
 K1, B = 1.2, 0.75
 WIDTH = 5
@@ -130,9 +132,6 @@ class Passage:
         return enough and 2 * sum(w in self.text for w in own) >= len(own)
 
 
-_CODES: dict[str, dict[bytes, int]] = {}
-
-
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8,
                          shard_items: int = 2000, shard_chars: int = 4_000_000) -> DataFrame:
     """Benchmark items found in ``docs`` (doc_id, text): doc_id, item_id, score, question_overlap, answer_overlap.
@@ -159,7 +158,7 @@ def _search(docs: DataFrame, shared, threshold: float, overlap: float) -> DataFr
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        codes = _CODES.setdefault(key, {})
+        codes: dict[bytes, int] = held(key, dict)
         names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
         for batch in batches:

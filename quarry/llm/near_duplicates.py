@@ -23,13 +23,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
 from .components import connected_components
+from .worker_state import held
 
 BANDS, ROWS = 30, 5
 BINS = BANDS * ROWS
@@ -48,21 +48,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class _WordHashes(dict):
     """64-bit hashes of words, kept until there are too many."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    def __init__(self) -> None:
+        from xxhash import xxh3_64_intdigest
 
+        self.digest = xxh3_64_intdigest
 
-_HASHES = _WordHashes()
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = self.digest(word)
+        return value
 
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``width`` words; of the whole text if it has fewer words, none if it has
     no words. A to Z count as lower case."""
-    if len(_HASHES) > 1_000_000:
-        _HASHES.clear()
+    hashes = held("word hashes", _WordHashes)
+    if len(hashes) > 1_000_000:
+        hashes.clear()
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    codes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     if not width:
         return codes

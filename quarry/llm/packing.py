@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from .worker_state import held
+
 PIECES_SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
                  "sequence_id long, offset long")
 
@@ -87,7 +89,8 @@ class WordCachedTokenizer:
             mark = run[-1:] if run[-1:] in (",", ".") else ""
             word = run[:-1] if mark else run
             # Capital sigma has two lower-case forms; compatibility letters change under normalization.
-            if self.splits_words and word.isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
+            # A letter whose lower-case form has a mark of its own (İ) is split there.
+            if self.splits_words and word.isalpha() and word.lower().isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
                 plain.append((run, word.lower(), mark))
             else:
                 other.append(run)
@@ -126,16 +129,6 @@ class WordCachedTokenizer:
         return self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
-_TOKENIZERS: dict[str, WordCachedTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordCachedTokenizer:
-    """The worker process's tokenizer for ``path``; its cache serves all tasks that run there."""
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = WordCachedTokenizer(path)
-    return _TOKENIZERS[path]
-
-
 class _Packer:
     """The open sequences of one task and the rows of those already closed."""
 
@@ -201,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer = held(("packing", tokenizer_path), lambda: WordCachedTokenizer(tokenizer_path))
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .sampling import labelled_sample
+from .worker_state import held
 
 WIDTH = 8
 CHUNK = 512
@@ -69,16 +70,6 @@ class QualityScorer:
         return (total / windows).astype(np.float32)
 
 
-_SCORERS: dict[str, QualityScorer] = {}
-
-
-def _scorer(key: str, model: QualityModel) -> QualityScorer:
-    if key not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[key] = QualityScorer(model)
-    return _SCORERS[key]
-
-
 def train_quality(rows: list[tuple], filters: int = 16, epochs: int = 10, rate: float = 0.05,
                   seed: int = 7) -> QualityModel:
     """Fit the network on (text, label, lang) rows; the language is not used.
@@ -101,10 +92,10 @@ def train_quality(rows: list[tuple], filters: int = 16, epochs: int = 10, rate:
     train = np.flatnonzero(~validation)
     model.output += rng.normal(0, 0.3, filters).astype(np.float32)
     _descend(model, [data[i] for i in train], labels[train], epochs, rate, rng)
-    held = np.flatnonzero(validation) if validation.any() else train
+    unseen = np.flatnonzero(validation) if validation.any() else train
     scorer = QualityScorer(model)
-    logits = np.array([scorer.features(data[i]) for i in held]) @ model.output + model.intercept
-    model.intercept += math.log(DECISION / (1 - DECISION)) - _even_cut(logits, labels[held])
+    logits = np.array([scorer.features(data[i]) for i in unseen]) @ model.output + model.intercept
+    model.intercept += math.log(DECISION / (1 - DECISION)) - _even_cut(logits, labels[unseen])
     return model
 
 
@@ -178,7 +169,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(key, shared.value)
+        scorer = held(key, lambda: QualityScorer(shared.value))
         for batch in batches:
             features = [scorer.features(text_bytes(t.as_py())) for t in batch.column(1)]
             scores = scorer.model.probability(np.array(features)) if features else np.zeros(0)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import broadcast_if_small
 
 from .sampling import first_of_each_class, known_labels, labelled_sample
+from .worker_state import held
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (3, 4, 5, 6)
@@ -108,29 +109,29 @@ class ToxicityScorer:
         return np.where(np.isfinite(best), best, 0)
 
 
-_SCORERS: dict[str, ToxicityScorer] = {}
+def _numbered(texts: list[str | None]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of ``texts``, and each text as their numbers."""
+    index: dict[bytes, int] = {}
+    coded = [np.fromiter((index.setdefault(w, len(index)) for w in (t or "").encode("utf-8", "replace").split()), np.int32) for t in texts]
+    return list(index), coded
 
 
-def _scorer(key: str, model: ToxicityModel) -> ToxicityScorer:
-    """The worker process's scorer of one model; its word cache serves all tasks that run there."""
-    if key not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[key] = ToxicityScorer(model)
-    return _SCORERS[key]
+def _feature_rows(words: list[bytes], buckets: int) -> np.ndarray:
+    """``word_features`` of all words, filled up with -1."""
+    rows = np.full((len(words), len(PREFIXES) + 1), -1, np.int64)
+    for i, word in enumerate(words):
+        features = word_features(word, buckets)
+        rows[i, :len(features)] = features
+    return rows
 
 
-def _initial_embeddings(texts: list[list[bytes]], labels: np.ndarray, buckets: int, dims: int,
+def _initial_embeddings(texts: list[np.ndarray], features: np.ndarray, labels: np.ndarray, buckets: int, dims: int,
                         rng: np.random.Generator) -> np.ndarray:
     """Small random values, and in the first dimension the shrunken log-odds of each feature in toxic texts."""
     counts = np.zeros((2, buckets))
-    seen: dict[bytes, list[int]] = {}
     for words, label in zip(texts, labels):
-        features: set[int] = set()
-        for w in set(words):
-            if w not in seen:
-                seen[w] = word_features(w, buckets)
-            features.update(seen[w])
-        counts[label, list(features)] += 1
+        own = np.unique(features[words])
+        counts[label, own[own >= 0]] += 1
     totals = np.bincount(labels, minlength=2)
     odds = np.log((counts[1] + 0.5) / (totals[1] + 1)) - np.log((counts[0] + 0.5) / (totals[0] + 1))
     n = counts.sum(axis=0)
@@ -173,7 +174,7 @@ def train_toxicity(rows: list[tuple], buckets: int = 1 << 16, dims: int = 8, fil
     the cuts are left to the caller.
     """
     rng = np.random.default_rng(seed)
-    texts = [(t or "").encode("utf-8", "replace").split() for t, _, _ in rows]
+    words, texts = _numbered([t for t, _, _ in rows])
     labels = np.array([y for _, y, _ in rows], np.int64)
     count = filters * len(WIDTHS)
     model = ToxicityModel(np.zeros((buckets, dims), np.float32), [np.zeros((w, dims, filters), np.float32) for w in WIDTHS],
@@ -186,21 +187,22 @@ def train_toxicity(rows: list[tuple], buckets: int = 1 << 16, dims: int = 8, fil
     if not labels[validation].any() or labels[validation].all() or labels[~validation].sum() in (0, (~validation).sum()):
         validation[:] = False
     train = np.flatnonzero(~validation)
-    model.embeddings = _initial_embeddings([texts[i] for i in train], labels[train], buckets, dims, rng)
+    features = _feature_rows(words, buckets)
+    model.embeddings = _initial_embeddings([texts[i] for i in train], features, labels[train], buckets, dims, rng)
     for f in model.filters:
         f += rng.normal(0, 0.2, f.shape).astype(np.float32)
         f[:, 0, 0] = 1.0
     model.output += rng.uniform(0.05, 0.3, count).astype(np.float32)
     model.intercept = -2.0
-    _descend(model, [texts[i] for i in train], labels[train], epochs, rate, rng)
+    _descend(model, [texts[i] for i in train], features, labels[train], epochs, rate, rng)
 
     if not validate:
         return model
-    held = np.flatnonzero(validation) if validation.any() else train
+    unseen = np.flatnonzero(validation) if validation.any() else train
     scorer = ToxicityScorer(model)
-    logits = np.array([_logit(model.probability(scorer.pooled(texts[i]))) for i in held])
-    ones = np.ones(len(held))
-    _set_cuts(model, logits, labels[held], np.array([str(rows[i][2]) for i in held]), ones, ones)
+    logits = np.array([_logit(model.probability(scorer.pooled([words[n] for n in texts[i]]))) for i in unseen])
+    ones = np.ones(len(unseen))
+    _set_cuts(model, logits, labels[unseen], np.array([str(rows[i][2]) for i in unseen]), ones, ones)
     return model
 
 
@@ -209,17 +211,11 @@ def _logit(p: float) -> float:
     return math.log(p / (1 - p))
 
 
-def _descend(model: ToxicityModel, texts: list[list[bytes]], labels: np.ndarray, epochs: int, rate: float,
+def _descend(model: ToxicityModel, coded: list[np.ndarray], padded: np.ndarray, labels: np.ndarray, epochs: int, rate: float,
              rng: np.random.Generator, batch: int = 64) -> None:
     """Adagrad steps. Max pooling passes each filter's gradient to the one place that gave the maximum, so a
     step touches few embeddings."""
     filters = model.filters[0].shape[2]
-    index: dict[bytes, int] = {}
-    coded = [np.array([index.setdefault(w, len(index)) for w in words], np.int64) for words in texts]
-    features = [word_features(w, len(model.embeddings)) for w in index]
-    padded = np.full((len(features), len(PREFIXES) + 1), -1, np.int64)
-    for i, f in enumerate(features):
-        padded[i, :len(f)] = f
     sizes = (padded >= 0).sum(axis=1).astype(np.float32)
     weight = np.where(labels == 1, 0.5 * len(labels) / labels.sum(), 0.5 * len(labels) / (1 - labels).sum())
     seen_e = np.full(model.embeddings.shape, 1e-2, np.float32)
@@ -314,7 +310,7 @@ def _calibrate(model: ToxicityModel, texts: DataFrame) -> None:
     shared, key = texts.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(key, shared.value)
+        scorer = held(key, lambda: ToxicityScorer(shared.value))
         for batch in batches:
             pooled = [scorer.pooled((t.as_py() or "").encode("utf-8", "replace").split()) for t in batch.column(0)]
             found = [round(_logit(p) * BINS) for p in scorer.model.probability(np.array(pooled))] if pooled else []
@@ -343,7 +339,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(key, shared.value)
+        scorer = held(key, lambda: ToxicityScorer(shared.value))
         for batch in batches:
             pooled = [scorer.pooled((t.as_py() or "").encode("utf-8", "replace").split()) for t in batch.column(1)]
             scores = scorer.model.probability(np.array(pooled)) if pooled else np.zeros(0)

@@ -38,3 +38,30 @@ def test_odd_pages(spark):
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert [g for g in got if g[0] != 5] == [(1, ""), (2, ""), (3, "just text"), (3, "just text"), (4, " ".join([PROSE] * 5000)), (6, "x")]
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+def test_link_lists_are_menus_wherever_they_stand():
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(8)) + "</ul>"
+    article = f"<h1>Mill</h1><p>{PROSE}</p><ul><li>one</li><li>two</li></ul><p>{PROSE}</p>"
+    expected = f"Mill {PROSE} one two {PROSE}"
+    assert main_text(f"<body><div>{menu}{article}</div></body>") == expected
+    assert main_text(f"<body><div><div>{menu}</div><div>{article}</div><div><p>{PROSE} End.</p></div></div></body>") == f"{expected} {PROSE} End."
+    assert main_text(f"<body><article>{article}{menu}</article></body>") == expected
+
+
+def test_comments_and_teasers_that_are_articles():
+    article = f"<article><h1>Mill</h1><p>{PROSE}</p><p>{PROSE}</p></article>"
+    expected = f"Mill {PROSE} {PROSE}"
+    long_comment = f"<p>I disagree. {PROSE} {PROSE} {PROSE}</p>"  # made up, as are the others below
+    for others in (f"<section class='comments'><article>{long_comment}</article><article><p>Yes.</p></article></section>",
+                   f"<article class='comment'>{long_comment}</article>", f"<article>{long_comment}</article>",
+                   f"<div class='related-posts'><article><h2>Bridge</h2><p>{PROSE}</p></article></div>"):
+        assert main_text(f"<body><main>{article}{others}</main></body>") == expected
+        assert main_text(f"<body><div class='post comments-open'>{article}</div>{others}</body>") == expected
+    assert main_text(f"<body><article><h1>Mill</h1><p>{PROSE}</p><p>{PROSE}</p><article>{long_comment}</article></article></body>") == expected
+
+
+def test_code_comments_and_formulas_stay():
+    page = (f"<article><p>{PROSE}</p><pre><code>x = 1 <span class='hljs-comment'># one</span> <span class='token comment'># two</span></code></pre>"
+            f"<p>So <math><mi>a</mi><mo>+</mo><mi>b</mi></math> it is.</p><p>{PROSE}</p></article>")
+    assert main_text(page) == f"{PROSE} x = 1 # one # two So a+b it is. {PROSE}"

@@ -24,7 +24,7 @@ def test_cuts_cover_every_length_and_pad_little():
 
 @pytest.mark.parametrize("capacity", [2048, 64])
 def test_every_token_lies_in_one_gapless_piece(spark, capacity):
-    texts = [None, "", " \n ", "Straße! Don't stop, ΣΑΣ 12½ é", "word " * 5000, "a b\tc d", "same", "same"]
+    texts = [None, "", " \n ", "İstanbul DİYARBAKIR. Straße! Don't stop, ΣΑΣ 12½ é", "word " * 5000, "a b\tc d", "same", "same"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, sequence_id string")
     rows = pack_documents(docs, TOKENIZER, capacity).collect()
     for i, text in enumerate(texts):
