@@ -1,4 +1,9 @@
-"""A training corpus from raw documents: five stages, each written to shared storage before the next one reads it."""
+"""A training corpus from raw documents: five stages, each written to shared storage before the next one reads it.
+
+Every stage copes with null, empty and very long texts, repeated rows, other columns and empty tables. Null and empty texts
+are never toxic, similar or contaminated, so they stay and are packed as an end mark. Rows with the same doc_id and text
+share their fate. Of equal documents the one with the smallest doc_id stays.
+"""
 
 from __future__ import annotations
 
