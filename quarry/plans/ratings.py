@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.operators import factorization as fac
 from quarry.operators import models
 from quarry.operators.relational import key_hash_split
 from quarry.operators import similarity as sim
 from quarry.session import cut_lineage, run_dir
+from quarry.sources.delimited import read_csv
 from quarry.sources.sinks import stored, write_table
 from quarry.sources.tables import read_table, table_version
 
@@ -190,27 +192,50 @@ def als_parameter_search(spark: SparkSession, data_dir: str, ranks: Sequence[int
     return spark.createDataFrame(rows, "factors int, regularisation double, validation_mse double, chosen boolean, test_mse double")
 
 
+# -- movie catalogue ------------------------------------------------------------------------
+
+MOVIE_FIELDS = StructType([StructField("movie_id", LongType()), StructField("title", StringType()), StructField("genres", StringType())])
+
+
+def import_movies(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """``(movie_id, title, genres)`` from the CSV files in ``source``, written to ``output/movies``.
+
+    Titles stay as they are; genres are split at ``|``. Records without exactly three fields and a whole number as id go to
+    ``output/quarantine`` with file name and reason.
+    """
+    rows = cut_lineage(read_csv(spark, source, MOVIE_FIELDS))
+    bad = F.col("bad_record").isNotNull() | F.col("movie_id").isNull()
+    reason = F.when(F.col("movie_id").isNull(), "movie_id is not a whole number").otherwise("not three fields")
+    write_table(rows.filter(bad).select("file_name", F.col("bad_record").alias("record"), reason.alias("reason")), f"{output}/quarantine")
+    text = lambda c: F.coalesce(c, F.lit(""))
+    genres = F.filter(F.split(text("genres"), r"\|", -1), lambda g: text("genres") != "")
+    return stored(rows.filter(~bad).select("movie_id", text("title").alias("title"), genres.alias("genres")), "movies", f"{output}/movies")
+
+
 # -- gradient factorization -----------------------------------------------------------------
 
-def _fit(spark: SparkSession, data_dir: str, alpha, max_steps: int, seed: int) -> fac.FactorFit:
+def _fit(spark: SparkSession, data_dir: str, alpha, max_steps: int, seed: int, keep_diverged: bool = False) -> fac.FactorFit:
     return fac.fit_gradient_factors(current_ratings(spark, data_dir), k=2, alpha=alpha, beta=0.02, tol=0.001,
-                                    max_steps=max_steps, seed=seed)
+                                    max_steps=max_steps, seed=seed, keep_diverged=keep_diverged)
 
 
-def gradient_factorization(spark: SparkSession, data_dir: str, max_steps: int = 20, seed: int = 7) -> DataFrame:
+def gradient_factorization(spark: SparkSession, data_dir: str, max_steps: int = 1000, seed: int = 7) -> DataFrame:
     """``(kind, id, factors, steps, converged)``: K = 2 factors by full-batch gradient steps."""
     fit = _fit(spark, data_dir, 0.0002, max_steps, seed)
     return fit.as_rows().withColumn("steps", F.lit(fit.steps)).withColumn("converged", F.lit(fit.converged))
 
 
-def gradient_factor_trace(spark: SparkSession, data_dir: str, max_steps: int = 20, seed: int = 7) -> DataFrame:
+def gradient_factor_trace(spark: SparkSession, data_dir: str, max_steps: int = 1000, seed: int = 7) -> DataFrame:
     """``(step, alpha, loss, delta)``: the loss after every gradient step."""
-    return fac.training_trace(_fit(spark, data_dir, 0.0002, max_steps, seed), spark)
+    return fac.training_trace(_fit(spark, data_dir, 0.0002, max_steps, seed, keep_diverged=True), spark)
 
 
-def decayed_factorization(spark: SparkSession, data_dir: str, max_steps: int = 20, seed: int = 7) -> DataFrame:
-    """``(step, alpha, loss, delta)`` with the rate 0.001 cut by 2% after step 0 and every 100 steps."""
-    return fac.training_trace(_fit(spark, data_dir, fac.decayed_rate(0.001, 0.02, 100), max_steps, seed), spark)
+def decayed_factorization(spark: SparkSession, data_dir: str, max_steps: int = 1000, seed: int = 7) -> DataFrame:
+    """``(step, alpha, loss, delta)`` with the rate 0.001 cut by 2% after step 0 and every 100 steps.
+
+    With very popular movies this rate is too high, and the losses grow beyond all bounds. They are reported all the same.
+    """
+    return fac.training_trace(_fit(spark, data_dir, fac.decayed_rate(0.001, 0.02, 100), max_steps, seed, keep_diverged=True), spark)
 
 
 def factor_loss(spark: SparkSession, data_dir: str, value: float = 0.1, k: int = 2, beta: float = 0.02) -> DataFrame:
@@ -229,7 +254,7 @@ def most_active_raters(spark: SparkSession, data_dir: str, n: int = 5) -> list[i
 
 
 def complete_ratings_matrix(spark: SparkSession, data_dir: str, raters: Sequence[int] | None = None,
-                            max_steps: int = 20, seed: int = 7) -> DataFrame:
+                            max_steps: int = 1000, seed: int = 7) -> DataFrame:
     """``(user_id, movie_id, prediction)``: every movie predicted for the chosen raters (by
     default the five most active) from the gradient factors."""
     chosen = list(raters) if raters is not None else most_active_raters(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
+from pyspark.sql.types import IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 _INTEGER_TYPES = (IntegerType, LongType, ShortType)
 
@@ -29,8 +29,16 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headerless comma-separated file under a declared schema; permissive and untrimmed."""
-    return spark.read.csv(path, schema=schema, header=False)
+    """Headerless comma-separated files under a declared schema: its columns, ``file_name`` and ``bad_record``.
+
+    Text in double quotes may hold commas, line breaks and doubled quotes, and stays as it is. A record with more or fewer
+    fields than the schema, or with a value of another type, is in ``bad_record``; it is null for good ones. A file is read by
+    one task, since only its beginning tells which line breaks are inside quotes.
+    """
+    full = StructType([*schema.fields, StructField("bad_record", StringType())])
+    rows = spark.read.csv(path, schema=full, header=False, multiLine=True, quote='"', escape='"', mode="PERMISSIVE",
+                          columnNameOfCorruptRecord="bad_record", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select("*", F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"))
 
 
 def trim_blanks(col: Column) -> Column:

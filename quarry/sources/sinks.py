@@ -1,34 +1,52 @@
 """Sinks. Every writer takes an explicit save mode; none appends by default, so a rerun never
-duplicates its output."""
+duplicates its output. New folders appear under their names when they are complete."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.session import run_dir
 
 
+def _write(writer: DataFrameWriter, df: DataFrame, kind: str, path: str, mode: str) -> str:
+    """Write a new folder beside ``path`` and rename it once it is complete, so a stopped run leaves nothing at ``path`` that
+    would be in the way of the next one. Other modes write in place."""
+    if mode not in ("errorifexists", "error"):
+        writer.mode(mode).format(kind).save(path)
+        return path
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(conf)
+    if files.exists(target):
+        raise FileExistsError(path)
+    part = f"{path.rstrip('/')}.{uuid.uuid4().hex}.part"
+    writer.format(kind).save(part)
+    if files.exists(target) or not files.rename(jvm.org.apache.hadoop.fs.Path(part), target):
+        raise FileExistsError(f"{path}; the new data are in {part}")
+    return path
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Comma-separated files with a header row, one per partition, no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
-    return path
+    return _write(df.write.option("header", True), df, "csv", path, mode)
 
 
 def write_text(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> str:
     """One value of ``col`` per line. Newlines inside a value are replaced by spaces, so a line
     is always one value."""
-    df.select(F.regexp_replace(F.col(col).cast("string"), r"\r\n|\r|\n", " ").alias("value")).write.mode(mode).text(path)
-    return path
+    lines = df.select(F.regexp_replace(F.col(col).cast("string"), r"\r\n|\r|\n", " ").alias("value"))
+    return _write(lines.write, lines, "text", path, mode)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """A Parquet table."""
-    writer = df.write.mode(mode)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return _write(writer, df, "parquet", path, mode)
 
 
 def stored(df: DataFrame, name: str, output: str | None = None, mode: str = "errorifexists",

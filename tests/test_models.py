@@ -63,6 +63,24 @@ def test_decayed_rate_schedule():
     assert rate(101) == pytest.approx(0.001 * 0.98 ** 2)
 
 
+def test_a_grid_of_blocks_gives_the_factors_of_a_single_one(spark, small_ratings):
+    one, many = (fac.fit_gradient_factors(small_ratings, k=2, alpha=0.01, max_steps=3, seed=3, block_cells=cells, block_ids=ids)
+                 for cells, ids in ((10**6, 10**6), (20, 5)))
+    assert [t[2] for t in many.trace] == pytest.approx([t[2] for t in one.trace])
+    for a, b in ((one.users, many.users), (one.items, many.items)):
+        assert np.allclose([tuple(r) for r in a.orderBy("id").collect()], [tuple(r) for r in b.orderBy("id").collect()])
+
+
+def test_many_steps_converge_and_a_diverging_trace_is_complete(spark):
+    rng = np.random.default_rng(1)
+    p, q = rng.random((12, 2)), rng.random((9, 2))
+    exact = spark.createDataFrame([(u, i, float(p[u] @ q[i])) for u in range(12) for i in range(9)], "user_id long, movie_id long, rating double")
+    fit = fac.fit_gradient_factors(exact, alpha=0.02, beta=0.0, max_steps=5000)
+    assert fit.converged and fit.steps > 20 and fit.trace[-1][2] < 0.001
+    wild = fac.fit_gradient_factors(exact, alpha=5.0, max_steps=30, keep_diverged=True)
+    assert [t[0] for t in wild.trace] == list(range(30)) and not wild.converged
+
+
 def test_reconstruction_covers_every_item(spark, small_ratings):
     fit = fac.fit_gradient_factors(small_ratings, k=3, alpha=0.01, max_steps=2, seed=1)
     chosen = spark.createDataFrame([(u,) for u in range(6)], "id long")
