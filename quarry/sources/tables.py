@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in at least as many partitions as there are cores, for work that takes long for each row. A scan of one
+    small file is a single partition; larger inputs stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(2 * cores)
+
+
 def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Number of rows and files of a table and its last change: differs once its data are replaced."""
     return tuple(read_table(spark, data_dir, name).agg(
