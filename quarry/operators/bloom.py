@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_hex_int
-from quarry.operators.joins import broadcast_if_small
 
 
 def optimal_hashes(n_bits: int, n_keys: int) -> int:
@@ -91,24 +90,6 @@ def bloom_filter(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     return df.join(passing_keys(df, key, bloom), key, "left_semi")
 
 
-def bloom_filter_rows(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
-    """The same test row by row with k chained equi-joins to the word table and no aggregation,
-    so it also runs on a stream (stream-static joins). The word table is broadcast when its size
-    allows, else joined by shuffle."""
-    words = broadcast_if_small(bloom.words.select("word_index", "bits"))
-    bits = key_bits(F.col(key), bloom.bits, bloom.hashes)
-    out = df.withColumn("_bits", bits)
-    cols = df.columns
-    for i in range(bloom.hashes):
-        b = F.col("_bits")[i]
-        probe = words.select(F.col("word_index").alias(f"_w{i}"), F.col("bits").alias(f"_b{i}"))
-        out = (out.withColumn(f"_w{i}", F.floor(b / 64).cast("bigint"))
-               .join(probe, f"_w{i}")
-               .filter(F.bit_get(F.col(f"_b{i}"), (b % 64).cast("int")) == 1)
-               .drop(f"_w{i}", f"_b{i}"))
-    return out.select(*cols)
-
-
 def bloom_error_rate(bloom: BloomFilter, probes: DataFrame, key: str, members: DataFrame, member_key: str) -> DataFrame:
     """One row: m, n, k, set bits, fill, probes (distinct probe keys that are not members), false
     positives among them, measured and predicted rate."""

@@ -40,3 +40,12 @@ def grade_distribution_by_course(spark: SparkSession, data_dir: str, fraction: f
     out = run_dir(spark, "grade-distribution-stream")
     gs.start_import(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob="grade_records.parquet").awaitTermination()
     return grade_distribution(spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table"), fraction)
+
+
+def weekly_grade_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``(university, week_start, records, grades, mean_grade)``: results per university and week after all available
+    input. Late results correct the week they belong to. It goes on in an ``output`` folder like
+    ``streaming_bloom_filter``."""
+    out = output or run_dir(spark, "weekly-grades")
+    gs.start_weekly_averages(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob="grade_records.parquet").awaitTermination()
+    return gs.read_weekly_averages(spark, f"{out}/table")

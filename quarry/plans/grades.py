@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import exam_grade
 from quarry.operators import bloom as bl
 from quarry.session import run_dir
 from quarry.sources.sinks import write_table
@@ -91,10 +92,8 @@ def grade_distribution(records: DataFrame, fraction: float = 0.1) -> DataFrame:
     Decimal commas and outer blanks are cleaned, other texts left out, and records delivered
     repeatedly count once. Courses are sampled whole, so a course has all of its grades or none.
     """
-    text = F.replace(F.regexp_replace("grade", r"^[ \t]+|[ \t]+$", ""), F.lit(","), F.lit("."))
-    cleaned = records.dropDuplicates(["record_id"]).select("university", "course_id", text.alias("text")).filter(
-        F.col("text").rlike(r"^[0-9]+(\.[0-9]+)?\z"))
-    counts = cleaned.groupBy("university", "course_id", F.col("text").cast("double").alias("grade")).agg(F.count(F.lit(1)).alias("whole_count"))
+    cleaned = records.dropDuplicates(["record_id"]).select("university", "course_id", exam_grade(F.col("grade")).alias("grade")).dropna(subset=["grade"])
+    counts = cleaned.groupBy("university", "course_id", "grade").agg(F.count(F.lit(1)).alias("whole_count"))
     shares = counts.withColumn("whole_share", F.col("whole_count") / F.sum("whole_count").over(Window.partitionBy("university", "course_id")))
     sampled = bl.in_sample(["university", "course_id"], fraction)
     return shares.select("*", F.when(sampled, F.col("whole_count")).otherwise(F.lit(0)).alias("sample_count"),
@@ -179,6 +178,14 @@ SELECT university, course_id, grade, whole_count, whole_share, CASE WHEN sampled
        CASE WHEN sampled THEN whole_share END AS sample_share FROM s
 """
 
+WEEKLY_GRADE_AVERAGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM grade_records),
+c AS (SELECT university, date_trunc('week', recorded_at) AS week_start,
+             replace(regexp_replace(grade, '^[ \\t]+|[ \\t]+$', '', 'g'), ',', '.') AS g FROM r),
+v AS (SELECT *, CASE WHEN regexp_full_match(g, '[0-9]+([.][0-9]+)?') THEN g::DOUBLE END AS grade FROM c)
+SELECT university, week_start, count(*)::BIGINT AS records, count(grade)::BIGINT AS grades, avg(grade) AS mean_grade FROM v GROUP BY 1, 2
+"""
+
 _ADDRESS_SQL = "nullif(lower(regexp_replace(email, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')), '')"
 
 BLOOM_FILTER_EMAIL_KEYS_SQL = f"""

@@ -22,9 +22,10 @@ def _write(writer: DataFrameWriter, df: DataFrame, kind: str, path: str, mode: s
     files = target.getFileSystem(conf)
     if files.exists(target):
         raise FileExistsError(path)
-    part = f"{path.rstrip('/')}.{uuid.uuid4().hex}.part"
-    writer.format(kind).save(part)
-    if files.exists(target) or not files.rename(jvm.org.apache.hadoop.fs.Path(part), target):
+    # Readers of the folder above skip names with a leading dot.
+    part = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.part")
+    writer.format(kind).save(part.toString())
+    if files.exists(target) or not files.rename(part, target):
         raise FileExistsError(f"{path}; the new data are in {part}")
     return path
 
@@ -49,6 +50,20 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return _write(writer, df, "parquet", path, mode)
 
 
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """The rows of one micro-batch as the folder ``batch=<id>`` of the Parquet table at ``table``.
+
+    A stream that was stopped repeats its last batch under the same number. A batch that is complete is not
+    written again, so its rows are neither lost nor repeated.
+    """
+    path = f"{table.rstrip('/')}/batch={batch_id}"
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(conf).exists(folder):
+        return path
+    return write_table(df, path, partition_by=partition_by)
+
+
 def stored(df: DataFrame, name: str, output: str | None = None, mode: str = "errorifexists",
            partition_by: list[str] | None = None) -> DataFrame:
     """``df`` written as a Parquet table and read back, from ``output`` or from a fresh folder of the

@@ -1,11 +1,13 @@
 """Bloom filters, whole-key sampling and their streaming versions."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bloom as bl
+from quarry.sources.sinks import write_batch
 from quarry.streaming import grades as gs
 
 
@@ -23,8 +25,6 @@ def test_bloom_filter_has_no_false_negatives(spark):
     f = bl.bloom_build(members, "k")
     passed = {r.k for r in bl.bloom_filter(probes, "k", f).collect()}
     assert set(range(0, 9000, 3)) <= passed
-    row_by_row = {r.k for r in bl.bloom_filter_rows(probes, "k", f).collect()}
-    assert row_by_row == passed
     rate = bl.bloom_error_rate(f, probes, "k", members, "k").first()
     assert rate.false_positives == len(passed) - 3000
     assert rate.measured_rate < 3 * rate.predicted_rate
@@ -71,3 +71,38 @@ def test_stream_restart_equals_batch(spark, scratch, job):
     cols = [c for c in schema.fieldNames() if c != "recorded_at"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_late_results_correct_their_week(spark, scratch):
+    def stamp(text):
+        return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+    monday = stamp("2024-03-04T00:00:00")
+    before = stamp("2024-02-26T00:00:00")
+    batches = [
+        [(1, "A", 1, 1, " 2,0 ", stamp("2024-03-04T00:00:00")), (2, "A", 1, 2, "sick", stamp("2024-03-10T23:59:59")), (3, "B", 1, 3, None, stamp("2024-03-03T23:59:59"))],
+        [(2, "A", 1, 2, "sick", stamp("2024-03-10T23:59:59")), (4, "A", 2, 1, "3.0", stamp("2024-03-05T10:00:00"))],
+        [(5, "B", 2, 1, "1.0", stamp("2024-02-26T00:00:00")), (6, "B", 2, 1, "1.0", None)],
+    ]
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    expected = [{("A", monday, 2, 1, 2.0), ("B", before, 1, 0, None)}, {("A", monday, 3, 2, 2.5), ("B", before, 1, 0, None)},
+                {("A", monday, 3, 2, 2.5), ("B", before, 2, 1, 1.0)}]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for number, (rows, result) in enumerate(zip(batches, expected)):
+            # The session's time zone has no influence, and each run goes on after a stop.
+            spark.conf.set("spark.sql.session.timeZone", ["UTC", "Asia/Tokyo", "America/New_York"][number])
+            spark.createDataFrame(rows, gs.GRADE_SCHEMA).coalesce(1).write.parquet(f"{source}/part{number}")
+            gs.start_weekly_averages(spark, source + "/*", out, out + "-checkpoint").awaitTermination()
+            found = gs.read_weekly_averages(spark, out).withColumn("week_start", F.unix_micros("week_start")).collect()
+            assert {tuple(r) for r in found} == {(u, int(w.timestamp() * 1e6), *rest) for u, w, *rest in result}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_repeated_batch_is_written_once(spark, scratch):
+    table = os.path.join(scratch, "table")
+    for _ in range(2):
+        write_batch(spark.range(5), table, 0)
+    write_batch(spark.range(3), table, 1)
+    assert spark.read.parquet(table).count() == 8

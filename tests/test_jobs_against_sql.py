@@ -59,6 +59,7 @@ CASES = [
     (baskets.pcy_multistage_pairs, baskets.PCY_MULTISTAGE_PAIRS_SQL),
     (grades.bloom_filter_email_keys, grades.BLOOM_FILTER_EMAIL_KEYS_SQL),
     (grade_streams.grade_distribution_by_course, grades.GRADE_DISTRIBUTION_SQL),
+    (grade_streams.streaming_bloom_filter, grades.BLOOM_FILTER_GRADES_SQL),
     (census.census_high_income_by_education, census.CENSUS_HIGH_INCOME_BY_EDUCATION_SQL),
 ]
 
@@ -68,3 +69,10 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert compare(job(spark, data_dir), data_dir, sql) == []
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_weekly_averages_match_sql(spark, request, folder):
+    # Means of decimal grades often end in a 5 at the seventh place, so more places are compared.
+    data_dir = request.getfixturevalue(folder)
+    assert compare(grade_streams.weekly_grade_averages(spark, data_dir), data_dir, grades.WEEKLY_GRADE_AVERAGES_SQL, places=10) == []
