@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.operators import factorization as fac
 from quarry.operators import models
+from quarry.operators import recommendations as rec
 from quarry.operators.relational import key_hash_split
 from quarry.operators import similarity as sim
 from quarry.session import cut_lineage, run_dir
@@ -192,6 +193,50 @@ def als_parameter_search(spark: SparkSession, data_dir: str, ranks: Sequence[int
     return spark.createDataFrame(rows, "factors int, regularisation double, validation_mse double, chosen boolean, test_mse double")
 
 
+def rating_models_compared(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``(model, train_pairs, train_mse, test_pairs, test_mse)`` of the mean training rating ('mean'), the saved factor
+    model ('als') and gradient factors trained to convergence ('gradient'), all on the same ratings.
+
+    Test pairs count if rater and movie occur in the training side. The gradient factors are written to
+    ``output/factors`` and the length of the loss's gradient at start and end to ``output/convergence``.
+    """
+    folder = output or run_dir(spark, "rating-models")
+    sides = cut_lineage(split_ratings(spark, data_dir))
+    train = sides.filter("side = 'train'")
+    # Averaged steps lead to the same minimum as summed ones, and popular movies don't limit their rate.
+    fit = fac.fit_gradient_factors(train, k=2, alpha=0.1, beta=0.02, tol=0.0, max_steps=5000, average=True, flat=0.01)
+    write_table(fit.as_rows(), f"{folder}/factors")
+    write_table(spark.createDataFrame([(fit.steps, fit.converged, *fit.slopes)], "steps int, converged boolean, start_length double, end_length double"),
+                f"{folder}/convergence")
+    mean = train.agg(F.avg("rating")).first()[0]
+    side = lambda table, key, name: table.select(F.col("id").alias(key), F.array("f0", "f1").alias(name))
+    both = sides.join(side(fit.users, "user_id", "p"), "user_id").join(side(fit.items, "movie_id", "q"), "movie_id")
+    guesses = {"mean": F.lit(mean), "als": F.col("prediction"), "gradient": F.col("p")[0] * F.col("q")[0] + F.col("p")[1] * F.col("q")[1]}
+    error = lambda guess, name: F.avg(F.when(F.col("side") == name, F.pow(F.col("rating") - guess, 2)))
+    found = models.predict_ratings(saved_als(spark, data_dir), both).agg(
+        *(F.count_if(F.col("side") == name).alias(name) for name in ("train", "test")),
+        *(error(guess, name).alias(f"{model}_{name}") for model, guess in guesses.items() for name in ("train", "test"))).first()
+    return spark.createDataFrame([(m, found["train"], found[f"{m}_train"], found["test"], found[f"{m}_test"]) for m in guesses],
+                                 "model string, train_pairs bigint, train_mse double, test_pairs bigint, test_mse double")
+
+
+def recommendation_lists_compared(spark: SparkSession, data_dir: str, liked: float = 3.0) -> DataFrame:
+    """How well the factor model's top-ten lists ('factors') and plain popularity ('popular') meet what raters like in the
+    test side, and how far they reach into the long tail. See ``recommendations.lists_compared``."""
+    sides = cut_lineage(split_ratings(spark, data_dir))
+    train, likes = sides.filter("side = 'train'"), sides.filter((F.col("side") == "test") & (F.col("rating") >= liked)).select(*KEYS)
+    lists = als_recommend_top10(spark, data_dir).select(F.lit("factors").alias("method"), *KEYS).unionByName(
+        rec.popular_unseen(train).select(F.lit("popular").alias("method"), *KEYS))
+    return rec.lists_compared(cut_lineage(lists), train, likes)
+
+
+def genre_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``(user_id, rank, movie_id, score)``: for every rater the k unrated movies of the genres it rates highest, movies that
+    nobody has rated yet included. See ``recommendations.by_taste``."""
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "genres")
+    return rec.by_taste(current_ratings(spark, data_dir), movies, k)
+
+
 # -- movie catalogue ------------------------------------------------------------------------
 
 MOVIE_FIELDS = StructType([StructField("movie_id", LongType()), StructField("title", StringType()), StructField("genres", StringType())])
@@ -325,6 +370,17 @@ FROM dots JOIN norms na ON na.user_id = dots.a JOIN norms nb ON nb.user_id = dot
 """
 
 
+GENRE_RECOMMENDATIONS_SQL = f"""
+WITH l AS ({LATEST_RATINGS_SQL}),
+g AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL),
+t AS (SELECT user_id, genre, avg(rating) AS taste FROM l JOIN g USING (movie_id) GROUP BY 1, 2),
+s AS (SELECT user_id, movie_id, avg(taste) AS score FROM t JOIN g USING (genre) GROUP BY 1, 2),
+r AS (SELECT user_id, movie_id, score, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_id)::INT AS rank
+      FROM s ANTI JOIN l USING (user_id, movie_id))
+SELECT user_id, rank, movie_id, score FROM r WHERE rank <= 10
+"""
+
+
 def _set_similarity_sql(where: str, threshold: float = 0.3) -> str:
     return f"""
 WITH s AS (SELECT DISTINCT user_id, movie_id FROM ({LATEST_RATINGS_SQL}) WHERE {where}),

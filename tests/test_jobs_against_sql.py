@@ -35,6 +35,7 @@ CASES = [
     (ratings.liked_set_similarity, ratings.LIKED_SET_SIMILARITY_SQL),
     (ratings.centered_ratings, ratings.CENTERED_RATINGS_SQL),
     (ratings.centered_cosine_pairs, ratings.CENTERED_COSINE_PAIRS_SQL),
+    (ratings.genre_recommendations, ratings.GENRE_RECOMMENDATIONS_SQL),
     (embeddings.cosine_pairs, embeddings.COSINE_PAIRS_SQL),
     (embeddings.weighted_cosine_pairs, embeddings.WEIGHTED_COSINE_PAIRS_SQL),
     (embeddings.mean_scaled_cosine_pairs, embeddings.MEAN_SCALED_COSINE_PAIRS_SQL),
