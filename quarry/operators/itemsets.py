@@ -64,13 +64,19 @@ def pair_buckets(members: DataFrame, n_buckets: int, min_support: int) -> DataFr
 
 def pcy_pairs(members: DataFrame, n_buckets: int, min_support: int) -> DataFrame:
     """``(item_a, item_b, bucket, support)``: second pass — pairs of frequent items whose bucket
-    is frequent; keeping support ≥ min_support gives exactly the frequent pairs."""
+    is frequent; keeping support ≥ min_support gives exactly the frequent pairs.
+
+    Frequent buckets are bits of 64-bit words, a small table even for many buckets. Pairs are tested as they are
+    formed, so those of other buckets are never shuffled.
+    """
     frequent = broadcast_if_small(frequent_items(members, min_support).select("item"))
-    hot_buckets = pair_buckets(members, n_buckets, min_support).filter("frequent").select("bucket")
-    hot_buckets = broadcast_if_small(hot_buckets)
+    mask = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(bucket % 64 AS INT))")
+    words = cut_lineage(pair_buckets(members, n_buckets, min_support).filter("frequent").groupBy(
+        F.expr("bucket div 64").alias("word")).agg(F.bit_or(mask).alias("bits")))
     kept = members.join(frequent, "item", "left_semi")
     pairs = _member_pairs(kept).withColumn("bucket", bucket_of_pair(F.col("a"), F.col("b"), n_buckets))
-    return (pairs.join(hot_buckets, "bucket", "left_semi")
+    return (pairs.withColumn("word", F.expr("bucket div 64")).join(broadcast_if_small(words), "word")
+            .filter(F.bit_get("bits", (F.col("bucket") % 64).cast("int")) == 1)
             .groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"), "bucket")
             .agg(F.count(F.lit(1)).alias("support")))
 

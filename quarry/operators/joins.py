@@ -1,6 +1,6 @@
 """Join building blocks that stay safe when one key holds a large share of the rows.
 
-* ``broadcast_if_small`` broadcasts a side only after counting it, and falls back to a shuffle
+* ``broadcast_if_small`` broadcasts a side only after measuring it, and falls back to a shuffle
   join beyond the limit.
 * ``group_pairs`` emits the unordered member pairs that share a group (an item shared by two
   users, a shingle shared by two documents, a basket holding two items). A hot group is split
@@ -17,19 +17,30 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in bytes of a side that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 100_000_000
+# What a row takes in a broadcast table besides its values.
+ROW_BYTES = 24
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def table_bytes(df: DataFrame) -> int:
+    """About how much memory ``df`` takes as a broadcast table. Texts, arrays and other values without a fixed
+    width are measured as text."""
+    fixed = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+    wide = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema if not isinstance(f.dataType, fixed)]
+    rows, extra = df.agg(F.count(F.lit(1)), F.sum(sum(wide, F.lit(0)).cast("long"))).first()
+    return rows * (ROW_BYTES + 8 * len(df.columns)) + (extra or 0)
 
-    The count is one cheap job on a catalog-sized input; beyond the limit the join is planned by
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it takes at most ``max_bytes``, else ``df`` unchanged.
+
+    Measuring is one cheap job on a catalog-sized input; beyond the limit the join is planned by
     Catalyst and adaptive execution as a shuffle join.
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df
 
 
 def group_pairs(df: DataFrame, group: str, member: str, carry: list[str] | None = None,

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
+
 
 def key_hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float], seed: int,
                    names: Sequence[str] = ("train", "test"), out: str = "side") -> DataFrame:
@@ -31,12 +33,9 @@ def key_hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float],
 def alias_lookup(aliases: DataFrame, bad: str = "bad_id", good: str = "good_id") -> DataFrame:
     """``(_bad, _good)`` lookup for ``map_aliases``; fails if an alias key is listed twice, since
     that would multiply rows. Broadcast only after its size is checked."""
-    check = aliases.groupBy(bad).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.count(F.lit(1)).alias("keys"), F.max("_n").alias("most")).first()
-    if check["most"] is not None and check["most"] > 1:
+    if aliases.groupBy(bad).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).count():
         raise ValueError(f"alias table lists a {bad} more than once")
-    lookup = aliases.select(F.col(bad).alias("_bad"), F.col(good).alias("_good"))
-    return F.broadcast(lookup) if check["keys"] <= 2_000_000 else lookup
+    return broadcast_if_small(aliases.select(F.col(bad).alias("_bad"), F.col(good).alias("_good")))
 
 
 def map_aliases(log: DataFrame, lookup: DataFrame, item: str, out: str | None = None) -> DataFrame:

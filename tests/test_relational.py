@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
 from quarry.operators.ranking import first_n, top_n, with_positions
-from quarry.operators.joins import group_pairs
+from quarry.operators.joins import broadcast_if_small, group_pairs, table_bytes
 
 
 def test_first_and_top(spark):
@@ -67,3 +67,12 @@ def test_group_pairs_salting_matches_plain_pairs(spark):
     assert salted.count() == plain.count() == 300 * 299 // 2 + sum(
         (g % 5 + 1) * (g % 5) // 2 for g in range(1, 40))
     assert salted.exceptAll(plain).count() == 0
+
+
+def test_only_tables_of_a_limited_size_are_broadcast(spark):
+    narrow = spark.range(1000).select("id")
+    wide = narrow.select("id", F.repeat(F.lit("é"), 500).alias("text"), F.lit(None).cast("string").alias("none"))
+    assert table_bytes(narrow) == 1000 * 32
+    assert table_bytes(wide) == 1000 * (48 + 1000)
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString()
+    assert hinted(broadcast_if_small(narrow, 100_000)) and not hinted(broadcast_if_small(wide, 100_000))
