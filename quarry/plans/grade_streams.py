@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.grades import GRADE_COLUMNS, grade_distribution, write_filter
 from quarry.session import run_dir
+from quarry.sources.tables import stream_source
 from quarry.streaming import grades as gs
 
 
@@ -17,8 +18,7 @@ def streaming_bloom_filter(spark: SparkSession, data_dir: str, output: str | Non
     earlier one goes on where that one stopped."""
     out = output or run_dir(spark, "grade-filter-stream")
     students = write_filter(spark, data_dir, run_dir(spark, "student-filter"))
-    query = gs.start_bloom_filter(spark, data_dir, students, f"{out}/table",
-                                  f"{out}/checkpoint", file_glob="grade_records.parquet")
+    query = gs.start_bloom_filter(spark, stream_source(data_dir, "grade_records"), students, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table").select(*GRADE_COLUMNS)
 
@@ -27,8 +27,7 @@ def streaming_grade_sample(spark: SparkSession, data_dir: str, fraction: float =
     """Records of sampled courses, produced by a stream over all available input. It goes on in an
     ``output`` folder like ``streaming_bloom_filter``."""
     out = output or run_dir(spark, "grade-sample-stream")
-    query = gs.start_course_sample(spark, data_dir, f"{out}/table", f"{out}/checkpoint", fraction,
-                                   file_glob="grade_records.parquet")
+    query = gs.start_course_sample(spark, stream_source(data_dir, "grade_records"), f"{out}/table", f"{out}/checkpoint", fraction)
     query.awaitTermination()
     return spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table").select(*GRADE_COLUMNS)
 
@@ -38,7 +37,7 @@ def grade_distribution_by_course(spark: SparkSession, data_dir: str, fraction: f
     ``grade_distribution``), after all available input. Repeated deliveries are told apart in the
     appended table, so the stream keeps no state that would grow with it."""
     out = run_dir(spark, "grade-distribution-stream")
-    gs.start_import(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob="grade_records.parquet").awaitTermination()
+    gs.start_import(spark, stream_source(data_dir, "grade_records"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return grade_distribution(spark.read.schema(gs.GRADE_SCHEMA).parquet(f"{out}/table"), fraction)
 
 

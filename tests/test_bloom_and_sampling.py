@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bloom as bl
+from quarry.plans import grade_streams, grades
 from quarry.sources.sinks import write_batch
 from quarry.streaming import grades as gs
 
@@ -106,3 +107,19 @@ def test_a_repeated_batch_is_written_once(spark, scratch):
         write_batch(spark.range(5), table, 0)
     write_batch(spark.range(3), table, 1)
     assert spark.read.parquet(table).count() == 8
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_of_one_file_or_many(spark, scratch, files):
+    rows = [(i, "A", i % 40, i % 50, "2,0", datetime(2024, 3, 4 + i % 20, tzinfo=timezone.utc)) for i in range(200)]
+    records = spark.createDataFrame(rows, gs.GRADE_SCHEMA)
+    spark.range(30).select(F.col("id").alias("student_id"), F.lit("A").alias("university")).write.parquet(f"{scratch}/students.parquet")
+    table = os.path.join(scratch, "grade_records.parquet")
+    if files == 1:
+        records.toPandas().to_parquet(table, coerce_timestamps="us", index=False)
+    else:
+        records.repartition(files).write.parquet(table)
+    passed = grade_streams.streaming_bloom_filter(spark, scratch)
+    assert passed.count() == grades.bloom_filter_grades(spark, scratch).count() >= 120
+    assert grade_streams.streaming_grade_sample(spark, scratch, fraction=1.0).count() == 200
+    assert grade_streams.grade_distribution_by_course(spark, scratch).agg(F.sum("whole_count")).first()[0] == 200
