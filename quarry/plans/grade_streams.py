@@ -46,5 +46,5 @@ def weekly_grade_averages(spark: SparkSession, data_dir: str, output: str | None
     input. Late results correct the week they belong to. It goes on in an ``output`` folder like
     ``streaming_bloom_filter``."""
     out = output or run_dir(spark, "weekly-grades")
-    gs.start_weekly_averages(spark, data_dir, f"{out}/table", f"{out}/checkpoint", file_glob="grade_records.parquet").awaitTermination()
+    gs.start_weekly_averages(spark, stream_source(data_dir, "grade_records"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return gs.read_weekly_averages(spark, f"{out}/table")

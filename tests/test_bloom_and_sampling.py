@@ -119,6 +119,7 @@ def test_streams_read_a_table_of_one_file_or_many(spark, scratch, files):
         records.toPandas().to_parquet(table, coerce_timestamps="us", index=False)
     else:
         records.repartition(files).write.parquet(table)
+    assert grade_streams.weekly_grade_averages(spark, scratch).agg(F.sum("records")).first()[0] == 200
     passed = grade_streams.streaming_bloom_filter(spark, scratch)
     assert passed.count() == grades.bloom_filter_grades(spark, scratch).count() >= 120
     assert grade_streams.streaming_grade_sample(spark, scratch, fraction=1.0).count() == 200
