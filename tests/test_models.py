@@ -81,6 +81,17 @@ def test_many_steps_converge_and_a_diverging_trace_is_complete(spark):
     assert [t[0] for t in wild.trace] == list(range(30)) and not wild.converged
 
 
+@pytest.mark.parametrize("cells", [20])
+def test_a_loss_beyond_all_numbers_takes_no_further_passes(spark, small_ratings, monkeypatch, cells):
+    written, cut = [], fac.cut_lineage
+    monkeypatch.setattr(fac, "cut_lineage", lambda df: written.append(1) or cut(df))
+    fit = fac.fit_gradient_factors(small_ratings, alpha=5.0, max_steps=2000, keep_diverged=True, block_cells=cells)
+    losses = [loss for _, _, loss in fit.trace]
+    known = sum(not np.isnan(loss) for loss in losses)
+    assert len(losses) == 2000 and 0 < known < 40 and np.isnan(losses[known:]).all()
+    assert len(written) < 50
+
+
 def test_reconstruction_covers_every_item(spark, small_ratings):
     fit = fac.fit_gradient_factors(small_ratings, k=3, alpha=0.01, max_steps=2, seed=1)
     chosen = spark.createDataFrame([(u,) for u in range(6)], "id long")
