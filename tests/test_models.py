@@ -81,7 +81,7 @@ def test_many_steps_converge_and_a_diverging_trace_is_complete(spark):
     assert [t[0] for t in wild.trace] == list(range(30)) and not wild.converged
 
 
-@pytest.mark.parametrize("cells", [20])
+@pytest.mark.parametrize("cells", [10**6, 20])
 def test_a_loss_beyond_all_numbers_takes_no_further_passes(spark, small_ratings, monkeypatch, cells):
     written, cut = [], fac.cut_lineage
     monkeypatch.setattr(fac, "cut_lineage", lambda df: written.append(1) or cut(df))
