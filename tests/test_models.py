@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fac
 from quarry.operators import models
+from quarry.plans import ratings as plans
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,26 @@ def test_many_steps_converge_and_a_diverging_trace_is_complete(spark):
     assert [t[0] for t in wild.trace] == list(range(30)) and not wild.converged
 
 
+def test_a_rate_too_high_for_a_popular_movie_is_halved(spark):
+    popular = spark.range(300).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), F.lit(5.0).alias("rating"))
+    fit = fac.fit_gradient_factors(popular, alpha=0.1, max_steps=12, halve_rate=True)
+    assert fit.steps == 12 and fit.trace[-1][2] < fit.start_loss
+    halvings = np.log2(0.1 / fit.trace[0][1])
+    assert halvings >= 1 and halvings == pytest.approx(round(halvings))
+    assert fac.factor_loss(popular, fit.users, fit.items).first().loss == pytest.approx(fit.trace[-1][2])
+    # A rate that suits the ratings stays.
+    calm = [fac.fit_gradient_factors(popular, alpha=0.0001, max_steps=3, halve_rate=halve).trace for halve in (False, True)]
+    assert calm[0] == calm[1]
+
+
+def test_factors_of_much_rated_movies_are_found(spark, scratch):
+    ratings = spark.range(40_000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), (F.col("id") % 3 + 2.0).alias("rating"),
+                                         F.timestamp_seconds(F.lit(0)).alias("rated_at"))
+    ratings.write.parquet(f"{scratch}/movie_ratings.parquet")
+    rows = plans.gradient_factorization(spark, scratch, max_steps=20)
+    assert rows.count() == 40_001 and rows.filter(F.exists("factors", lambda x: x.isNull() | F.isnan(x))).count() == 0
+
+
 @pytest.mark.parametrize("cells", [10**6, 20])
 def test_a_loss_beyond_all_numbers_takes_no_further_passes(spark, small_ratings, monkeypatch, cells):
     written, cut = [], fac.cut_lineage
