@@ -100,6 +100,8 @@ def test_factors_of_much_rated_movies_are_found(spark, scratch):
     ratings.write.parquet(f"{scratch}/movie_ratings.parquet")
     rows = plans.gradient_factorization(spark, scratch, max_steps=20)
     assert rows.count() == 40_001 and rows.filter(F.exists("factors", lambda x: x.isNull() | F.isnan(x))).count() == 0
+    completed = plans.complete_ratings_matrix(spark, scratch, raters=[1, 2], max_steps=20)
+    assert completed.filter("prediction between 0 and 6").count() == 2
 
 
 @pytest.mark.parametrize("cells", [10**6, 20])
