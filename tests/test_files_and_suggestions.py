@@ -40,6 +40,15 @@ def test_documents_are_read_whole_with_empty_ones(spark, scratch):
     assert sorted((os.path.basename(r.path), r.text) for r in docs.collect()) == [("1.txt", "a b\na\n"), ("2.txt", "")]
 
 
+def test_a_folder_of_documents_is_read_by_every_core(spark, scratch):
+    texts = {f"{i}.txt": f"text {i}" for i in range(20)} | {"no text ü 100%.txt": "", "text ü 100%.txt": "ü"}
+    for name, text in texts.items():
+        _write(scratch, name, text)
+    docs = read_documents(spark, scratch)
+    assert {os.path.basename(r.path): r.text for r in docs.collect()} == texts
+    assert docs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_keywords_by_hand(spark):
     docs = spark.createDataFrame([(1, "a a b"), (2, "b"), (3, ""), (4, "b c")], "file_id long, content string")
     rows = {(r.file_id, r.word): (r.rank, round(r.score, 6)) for r in keywords(docs).collect()}
