@@ -18,6 +18,9 @@ from quarry.functions.hashing import bucket_of_pair
 from quarry.operators.joins import broadcast_if_small, group_pairs
 from quarry.session import cut_lineage
 
+# Pairs that a task forms and counts in memory.
+TASK_PAIRS = 1_000_000
+
 
 def basket_members(baskets: DataFrame, basket: str = "basket_id", item: str = "item_id") -> DataFrame:
     """Distinct ``(basket, item)`` rows."""
@@ -42,7 +45,7 @@ def frequent_items(members: DataFrame, min_support: int) -> DataFrame:
 
 def _member_pairs(members: DataFrame) -> DataFrame:
     """``(basket, a, b)`` for every unordered item pair a < b inside a basket."""
-    return group_pairs(members, "basket", "item").select("basket", "a", "b")
+    return group_pairs(members, "basket", "item", task_pairs=TASK_PAIRS).select("basket", "a", "b")
 
 
 def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:

@@ -59,3 +59,10 @@ def test_pcy_passes_on_twelve_baskets(twelve):
     frequent = {p for p, s in cands.items() if s >= 4}
     assert frequent == {(2, 4), (3, 4), (3, 5)}
     assert frequent == {(r.item_a, r.item_b) for r in its.frequent_pairs(twelve, 4).collect()}
+
+
+def test_pairs_are_formed_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(its, "TASK_PAIRS", 100)
+    members = spark.createDataFrame([(b, i) for b in range(100) for i in range(b % 7, b % 7 + 8)], "basket long, item long")
+    pairs = its._member_pairs(members)
+    assert pairs.rdd.getNumPartitions() >= 28 and pairs.distinct().count() == pairs.count() == 2800
