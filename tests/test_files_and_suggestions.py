@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from quarry.operators.itemsets import association_rules, frequent_itemsets, suggest_items
 from quarry.plans.documents import keywords
-from quarry.plans.plays import import_play_logs
+from quarry.plans.plays import PLAY_SCHEMA, import_play_logs
 from quarry.plans.ratings import import_movies
+from quarry.sources.delimited import has_short_integers
 from quarry.sources.documents import read_documents
 from quarry.sources.sinks import stored, write_csv, write_text
 
 
 def _write(folder, name, text):
     os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, name), "w", newline="") as f:
+    with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as f:
         f.write(text)
 
 
@@ -33,6 +34,20 @@ def test_log_files_are_loaded_once_and_bad_lines_quarantined(spark, scratch):
     assert all(r.reason for r in bad)
 
 
+def test_usual_log_lines_are_told_by_one_pattern(spark, scratch):
+    # Made up for this test: lines at the edges of what a log may hold.
+    usual = ["1 2 3", "\t-1  002\t-999999999 ", "999999999999999999 0 0"]
+    long = ["1 2 2147483647", "-9223372036854775808 2 3", "1 2 0000000000000000000004"]
+    bad = ["1 2 2147483648", "9223372036854775808 2 3", "1 2 3\u2028", "1 2 3\u0085", "1 2 +3", "1 2 3 4", "1 2", "-", "1 2 \u0663", "\u00a0"]
+    lines = spark.createDataFrame([(x,) for x in [*usual, *long, *bad, "", " \t"]], "line string")
+    assert [r.line for r in lines.filter(has_short_integers(F.col("line"), PLAY_SCHEMA)).collect()] == usual
+
+    _write(f"{scratch}/in", "a.txt", "\n".join([*usual, *long, *bad, "", " \t"]))
+    loaded = import_play_logs(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(map(tuple, loaded.collect())) == sorted(tuple(map(int, x.split())) for x in [*usual, *long])
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == sorted(bad)
+
+
 def test_documents_are_read_whole_with_empty_ones(spark, scratch):
     _write(scratch, "1.txt", "a b\na\n")
     _write(scratch, "2.txt", "")
