pcy_candidate_pairs: count baskets once and shuffle pair members once

Symptom: mining hash-bucket pairs shuffled 312 MB for a basket table of 4.2 million rows (0.01 GB).
Evidence: the stages counted the rows of each basket seven times, each time shuffling nearly a row per member, and both sides of the pair join were shuffled apart though they are the same rows.
Fix: basket sizes and frequent items are stored once and serve the support and both passes; if no basket has to be split, one shuffle feeds both sides of the join. Larger baskets are split as before.
Effect: at 1 GB of input CPU 1438 -> 695 s, shuffle 3.64 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6328 -> 3055 s, shuffle 21.93 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.32 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1175 -> 857 s, shuffle 2.78 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -43,9 +43,9 @@ def frequent_items(members: DataFrame, min_support: int) -> DataFrame:
     return members.groupBy("item").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
 
 
-def _member_pairs(members: DataFrame) -> DataFrame:
+def _member_pairs(members: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """``(basket, a, b)`` for every unordered item pair a < b inside a basket."""
-    return group_pairs(members, "basket", "item", task_pairs=TASK_PAIRS).select("basket", "a", "b")
+    return group_pairs(members, "basket", "item", task_pairs=TASK_PAIRS, sizes=sizes).select("basket", "a", "b")
 
 
 def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
@@ -56,28 +56,28 @@ def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support))
 
 
-def pair_buckets(members: DataFrame, n_buckets: int, min_support: int) -> DataFrame:
+def pair_buckets(members: DataFrame, n_buckets: int, min_support: int, sizes: DataFrame | None = None) -> DataFrame:
     """``(bucket, count, frequent)``: first pass of hash-bucket pair mining over all items; every
     pair occurrence is hashed to ``(i·j) mod n_buckets`` and counted (map-side combined)."""
-    pairs = _member_pairs(members)
+    pairs = _member_pairs(members, sizes)
     return (pairs.groupBy(bucket_of_pair(F.col("a"), F.col("b"), n_buckets).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("count"))
             .withColumn("frequent", F.col("count") >= F.lit(min_support)))
 
 
-def pcy_pairs(members: DataFrame, n_buckets: int, min_support: int) -> DataFrame:
+def pcy_pairs(members: DataFrame, n_buckets: int, min_support: int, sizes: DataFrame | None = None) -> DataFrame:
     """``(item_a, item_b, bucket, support)``: second pass — pairs of frequent items whose bucket
     is frequent; keeping support ≥ min_support gives exactly the frequent pairs.
 
     Frequent buckets are bits of 64-bit words, a small table even for many buckets. Pairs are tested as they are
-    formed, so those of other buckets are never shuffled.
+    formed, so those of other buckets are never shuffled. ``sizes`` are the ``basket_sizes`` of ``members``, if known.
     """
-    frequent = broadcast_if_small(frequent_items(members, min_support).select("item"))
+    frequent = broadcast_if_small(cut_lineage(frequent_items(members, min_support).select("item")))
     mask = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(bucket % 64 AS INT))")
-    words = cut_lineage(pair_buckets(members, n_buckets, min_support).filter("frequent").groupBy(
+    words = cut_lineage(pair_buckets(members, n_buckets, min_support, sizes).filter("frequent").groupBy(
         F.expr("bucket div 64").alias("word")).agg(F.bit_or(mask).alias("bits")))
     kept = members.join(frequent, "item", "left_semi")
-    pairs = _member_pairs(kept).withColumn("bucket", bucket_of_pair(F.col("a"), F.col("b"), n_buckets))
+    pairs = _member_pairs(kept, sizes).withColumn("bucket", bucket_of_pair(F.col("a"), F.col("b"), n_buckets))
     return (pairs.withColumn("word", F.expr("bucket div 64")).join(broadcast_if_small(words), "word")
             .filter(F.bit_get("bits", (F.col("bucket") % 64).cast("int")) == 1)
             .groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"), "bucket")

@@ -44,16 +44,28 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
 
 
 def group_pairs(df: DataFrame, group: str, member: str, carry: list[str] | None = None,
-                chunk_rows: int = 5_000, ordered: bool = False, task_pairs: int | None = None) -> DataFrame:
+                chunk_rows: int = 5_000, ordered: bool = False, task_pairs: int | None = None,
+                sizes: DataFrame | None = None) -> DataFrame:
     """Pairs of distinct members within each group: ``(group, a, b, <carry>_a, <carry>_b)``.
 
     ``df`` holds one row per (group, member). With ``ordered=False`` only ``a < b`` is emitted.
     Groups with more than ``chunk_rows`` members are salted: both sides are split into
     ``ceil(size / chunk_rows)`` hash chunks, and each chunk is copied once for every chunk it meets.
     With ``task_pairs`` there are enough tasks for each to form about that many pairs at most.
+    ``sizes`` holds each group and its number of rows, or more, if the caller has counted them.
     """
     carry = carry or []
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    cond = (F.col("a") != F.col("b")) if ordered else (F.col("a") < F.col("b"))
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size")) if sizes is None else sizes.toDF(group, "_size")
+    if task_pairs is not None:
+        # The members are few bytes beside their pairs, so their size would give too few tasks.
+        pairs, largest = sizes.agg(F.sum(F.col("_size").cast("double") * (F.col("_size") - 1) / (1 if ordered else 2)), F.max("_size")).first()
+        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil((pairs or 0) / task_pairs))
+        if (largest or 0) <= chunk_rows:
+            # No group is split, so both sides are the same rows and Spark shuffles them once.
+            rows = df.select(group, member, *carry).repartition(tasks, group)
+            left, right = (rows.select(group, F.col(member).alias(side), *[F.col(c).alias(f"{c}_{side}") for c in carry]) for side in "ab")
+            return left.join(right, group).filter(cond)
     hot = (sizes.filter(F.col("_size") > chunk_rows)
            .select(group, F.ceil(F.col("_size") / F.lit(chunk_rows)).cast("int").alias("_chunks")))
     hot = broadcast_if_small(hot)
@@ -69,11 +81,7 @@ def group_pairs(df: DataFrame, group: str, member: str, carry: list[str] | None
         every.alias("_left"), chunk.alias("_right"),
     )
     if task_pairs is not None:
-        # The members are few bytes beside their pairs, so their size would give too few tasks.
-        pairs = sizes.agg(F.sum(F.col("_size").cast("double") * (F.col("_size") - 1) / (1 if ordered else 2))).first()[0] or 0
-        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / task_pairs))
         left, right = (side.repartition(tasks, group, "_left", "_right") for side in (left, right))
-    cond = (F.col("a") != F.col("b")) if ordered else (F.col("a") < F.col("b"))
     joined = left.join(right, [group, "_left", "_right"]).filter(cond)
     return joined.drop("_left", "_right")
 

@@ -71,10 +71,11 @@ def pcy_candidate_pairs(spark: SparkSession, data_dir: str, n_buckets: int = 100
                         min_support: int | None = None) -> DataFrame:
     """``(item_a, item_b, bucket, support)``: pairs of frequent items in frequent buckets.
 
-    The distinct basket items feed the support, the item counts and both passes, so they are
-    materialised once instead of re-read and de-duplicated four times."""
+    The distinct basket items feed the item counts and both passes, and the basket sizes feed the
+    support and both passes, so each is materialised once instead of shuffled for every use."""
     m = cut_lineage(members(spark, data_dir))
-    return its.pcy_pairs(m, n_buckets, _support(m, min_support))
+    sizes = cut_lineage(its.basket_sizes(m))
+    return its.pcy_pairs(m, n_buckets, _support(sizes, min_support), sizes)
 
 
 def pcy_multistage_pairs(spark: SparkSession, data_dir: str, min_support: int | None = None,

@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from quarry.operators import itemsets as its
+from quarry.operators.joins import group_pairs
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,20 @@ def test_pairs_are_formed_in_more_tasks_as_they_grow(spark, monkeypatch):
     members = spark.createDataFrame([(b, i) for b in range(100) for i in range(b % 7, b % 7 + 8)], "basket long, item long")
     pairs = its._member_pairs(members)
     assert pairs.rdd.getNumPartitions() >= 28 and pairs.distinct().count() == pairs.count() == 2800
+
+
+def test_members_are_shuffled_once_for_both_sides_of_their_pairs(spark):
+    members = spark.createDataFrame([(b, i) for b in range(50) for i in range(b % 7)] + [(None, 1), (None, 2), (3, None)], "basket long, item long")
+    pairs = its._member_pairs(members)
+    want = sorted((b, i, j) for b in range(50) for i, j in itertools.combinations(range(b % 7), 2))
+    assert sorted(map(tuple, pairs.collect())) == want
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucket_pairs_are_the_same_with_known_basket_sizes(spark, twelve, monkeypatch):
+    want = sorted(map(tuple, its.pcy_pairs(twelve, 11, 4).collect()))
+    sizes = its.basket_sizes(twelve)
+    assert sorted(map(tuple, its.pcy_pairs(twelve, 11, 4, sizes).collect())) == want
+    # The baskets are large enough to be split now.
+    monkeypatch.setattr(its, "group_pairs", lambda *a, **k: group_pairs(*a, **k, chunk_rows=2))
+    assert sorted(map(tuple, its.pcy_pairs(twelve, 11, 4, sizes).collect())) == want
